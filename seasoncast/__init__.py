@@ -8,3 +8,14 @@ and model parameters reach the driver.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+try:
+    # Functions shipped to executors inside Arrow/pandas UDFs travel by value, so the
+    # executors need no installed copy of this package.
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass

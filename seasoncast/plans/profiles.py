@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from seasoncast.operators.aggregates import rollup_indicators
 from seasoncast.operators.joins import crosswalk_ids, join_chain, join_two_sided
 from seasoncast.plans.recipes import DESCRIPTIONS, EVENTS, PITCH_TYPES, RELEASE_MEASURES, season_table
+from seasoncast.session import store_root
+from seasoncast.sources.store import materialize
 from seasoncast.sources.tables import read_table
 
 # Roll-up columns in output order: pitch-type counts, release means, outcome and result counts.
@@ -59,6 +61,14 @@ def fielding_profile(spark: SparkSession, root: str, season: int, store: str | N
     return _with_season(join_chain(parts, ["player_id"], "full", "_drop").na.fill(0), season)
 
 
+def stored_matrix(spark: SparkSession, root: str, name: str, season: int, store: str | None = None) -> DataFrame:
+    """A season of ``conventional_matrix`` or ``tracking_matrix``, kept in the season store so
+    that the wide join plans run once per season and later jobs read a plain table."""
+    build = {"conventional_matrix": conventional_matrix, "tracking_matrix": tracking_matrix}[name]
+    table_dir = f"{store or store_root(spark, root)}/{name}"
+    return materialize(spark, table_dir, season, lambda: build(spark, root, season, store))[0]
+
+
 def conventional_matrix(spark: SparkSession, root: str, season: int, store: str | None = None) -> DataFrame:
     """Batting and pitching joined on the conventional id; the batting side's id, mapped to the
     tracking id, keys the row, and the batting WAR is the season's score.

@@ -90,14 +90,14 @@ RECIPES: dict[str, Recipe] = {r.name: r for r in [
         exclude=(NAME_COLUMN,), keys=("player_id",)), period="year"),
     Recipe("active_spin_features", "active_spin", CleanSpec(
         exclude=(NAME_COLUMN, "season"), onehot=("pitch_hand",), keys=("player_id",)),
-        prepare=_spin_ids, required_key="player_id", stored=False),
+        prepare=_spin_ids, required_key="player_id"),
     Recipe("catch_probability_features", "catch_probability", CleanSpec(
         exclude=(NAME_COLUMN, "year", "outs_above_average"), keys=("player_id",)), period="year"),
     Recipe("outfield_jump_features", "outfield_jump", CleanSpec(
         exclude=(NAME_COLUMN, "year", "outs_above_average"), keys=("resp_fielder_id",)),
         period="year", renames={"resp_fielder_id": "player_id"}),
     Recipe("catcher_throwing_features", "catcher_throwing", CleanSpec(
-        exclude=("player_name", "team_name", "season"), keys=("player_id",)), stored=False),
+        exclude=("player_name", "team_name", "season"), keys=("player_id",))),
     Recipe("catcher_framing_features", "catcher_framing", CleanSpec(
         exclude=("player_name", "year"), keys=("player_id",)),
         period="year", prepare=_frame_id_to_long),
@@ -156,3 +156,17 @@ def season_table_built(spark: SparkSession, root: str, name: str, season: int,
         return clean_season(spark, root, recipe, season), True
     table_dir = f"{store or store_root(spark, root)}/{name}"
     return materialize(spark, table_dir, season, lambda: clean_season(spark, root, recipe, season))
+
+
+# Movement leaderboards (one row per pitcher and pitch type) have no landed table of their
+# own; callers pass the leaderboard frame.
+MOVEMENT_SPEC = CleanSpec(
+    exclude=("year", "team_name", "team_name_abbrev", NAME_COLUMN, "pitch_type_name", "league_break_z"),
+    onehot=("pitch_hand", "pitch_type"), keys=("pitcher_id",))
+
+
+def pitch_movement_features(leaderboard: DataFrame, season: int, period: str = "year") -> DataFrame:
+    """Clean one season of a movement leaderboard: hand and pitch-type indicators, numeric rest."""
+    rows = leaderboard.where(F.col(period) == F.lit(season))
+    model = Canonicalizer(MOVEMENT_SPEC).fit(rows)
+    return model.transform(rows).withColumn("season", F.lit(int(season)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from seasoncast.operators.aggregates import null_audit
 from seasoncast.operators.joins import suffix_clashes
-from seasoncast.plans.profiles import conventional_matrix, tracking_matrix
+from seasoncast.plans.profiles import stored_matrix
 
 FEATURE_SETS = ("conventional", "tracking", "both")
 NON_FEATURES = ("split", "player_id", "label")
@@ -28,11 +28,11 @@ def season_features(spark: SparkSession, root: str, season: int, feature_set: st
     if feature_set not in FEATURE_SETS:
         raise ValueError(f"feature set must be one of {FEATURE_SETS}, not {feature_set!r}")
     if feature_set == "tracking":
-        return tracking_matrix(spark, root, season, store).drop("season")
-    conv = conventional_matrix(spark, root, season, store).drop("war", "season")
+        return stored_matrix(spark, root, "tracking_matrix", season, store).drop("season")
+    conv = stored_matrix(spark, root, "conventional_matrix", season, store).drop("war", "season")
     if feature_set == "conventional":
         return conv
-    track = tracking_matrix(spark, root, season, store).drop("season")
+    track = stored_matrix(spark, root, "tracking_matrix", season, store).drop("season")
     clash = suffix_clashes(conv.columns, track, ["player_id"], "_x")
     if clash.columns != track.columns:
         raise ValueError("conventional and tracking features share column names")
@@ -41,7 +41,8 @@ def season_features(spark: SparkSession, root: str, season: int, feature_set: st
 
 def season_labels(spark: SparkSession, root: str, season: int, store: str | None = None) -> DataFrame:
     """The season's WAR per player, the label of the previous season's features."""
-    return conventional_matrix(spark, root, season, store).select("player_id", F.col("war").alias("label"))
+    return stored_matrix(spark, root, "conventional_matrix", season, store).select(
+        "player_id", F.col("war").alias("label"))
 
 
 def conform(df: DataFrame, template: DataFrame, columns: list[str]) -> DataFrame:
