@@ -192,7 +192,7 @@ def ordinal_column(column: str, levels: list[str | None]) -> Column:
     if not ranked:
         return F.lit(None).cast("int").alias(column)
     lookup = F.create_map(*[x for i, v in enumerate(ranked) for x in (F.lit(v), F.lit(i))])
-    return lookup.getItem(col_of(column)).cast("int").alias(column)
+    return lookup[col_of(column)].cast("int").alias(column)
 
 
 def presence_flag(column: str, data_type: T.DataType) -> Column:
