@@ -84,13 +84,23 @@ def catcher_year_mismatches(spark: SparkSession, root: str, season: int = DEFAUL
         "player_id", "player_name", "start_year", "end_year", F.lit(season).alias("season"))
 
 
-def materialize_seasons(spark: SparkSession, root: str, seasons=SEASONS) -> DataFrame:
-    """Build the stored cleaned seasons that are missing; report rows stored and whether built."""
-    rows = []
-    for name in recipes.STORED_RECIPES:
-        for season in seasons:
-            table, built = recipes.season_table_built(spark, root, name, season)
-            rows.append((name, int(season), table.count(), built))
+def materialize_seasons(spark: SparkSession, root: str, seasons=SEASONS, threads: int = 4) -> DataFrame:
+    """Build the stored cleaned seasons that are missing; report rows stored and whether built.
+
+    Recipes and seasons are independent, so missing ones are built as concurrent Spark jobs
+    from a small driver thread pool.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    work = [(name, int(season)) for name in recipes.STORED_RECIPES for season in seasons]
+
+    def build(item):
+        name, season = item
+        table, built = recipes.season_table_built(spark, root, name, season)
+        return name, season, table.count(), built
+
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        rows = list(pool.map(build, work))
     return spark.createDataFrame(rows, "recipe string, season int, rows long, built boolean")
 
 
@@ -133,7 +143,7 @@ def _log_missing(name: str, df: DataFrame) -> None:
 def next_season_sets(spark: SparkSession, root: str, feature_set: str = "both") -> DataFrame:
     """Training (2022 -> 2023) and test (2023 -> 2024) rows; shapes are checked and missing
     counts logged."""
-    sets = cut_lineage(training.next_season_sets(spark, root, feature_set))
+    sets = training.stored_sets(spark, root, feature_set)
     bad = training.check_shapes(sets).where(~F.col("ok")).collect()
     if bad:
         log.warning("next_season_sets shape check failed: %s", [r.asDict() for r in bad])
@@ -142,7 +152,7 @@ def next_season_sets(spark: SparkSession, root: str, feature_set: str = "both")
 
 
 def check_shapes(spark: SparkSession, root: str, feature_set: str = "both") -> DataFrame:
-    return training.check_shapes(training.next_season_sets(spark, root, feature_set))
+    return training.check_shapes(training.stored_sets(spark, root, feature_set))
 
 
 def align_keys(spark: SparkSession, root: str, feature_season: int = 2022, label_season: int = 2023) -> DataFrame:
@@ -306,16 +316,23 @@ def union_schedules(spark: SparkSession, root: str, season: int = DEFAULT_SEASON
 # ---------------------------------------------------------------- forecasting
 
 class ForecastData:
-    """Train and test rows of a feature set, with contiguous folds on the training rows."""
+    """Train and test rows of a feature set (read from the season store), with contiguous
+    folds on the training rows computed on first use."""
 
     def __init__(self, spark: SparkSession, root: str, feature_set: str = "both", folds: int = 5):
-        sets = cut_lineage(training.next_season_sets(spark, root, feature_set))
+        sets = training.stored_sets(spark, root, feature_set)
         self.spark = spark
         self.features = training.feature_columns(sets)
         self.train = sets.where(F.col("split") == "train").drop("split")
         self.test = sets.where(F.col("split") == "test").drop("split")
         self.folds = folds
-        self.train_folds = cut_lineage(ordering.assign_folds(self.train, ["player_id", "label"], folds))
+        self._train_folds = None
+
+    @property
+    def train_folds(self) -> DataFrame:
+        if self._train_folds is None:
+            self._train_folds = cut_lineage(ordering.assign_folds(self.train, ["player_id", "label"], self.folds))
+        return self._train_folds
 
 
 def default_candidates() -> list:
@@ -375,7 +392,7 @@ def error_histogram(spark: SparkSession, root: str, bins: int = 100) -> DataFram
 
 
 def label_histograms_by_split(spark: SparkSession, root: str, bins: int = 75) -> DataFrame:
-    sets = training.next_season_sets(spark, root, "both")
+    sets = training.stored_sets(spark, root, "both")
     out = binning.histogram(sets, "label", bins, series="split")
     return out.withColumnRenamed("series", "split")
 
@@ -388,18 +405,18 @@ def hexbin_density(spark: SparkSession, root: str, gridsize: int = 40) -> DataFr
 
 
 def min_max_scale(spark: SparkSession, root: str, low: float = 0.0, high: float = 1.0) -> DataFrame:
-    train = training.next_season_sets(spark, root, "both").where(F.col("split") == "train")
+    train = training.stored_sets(spark, root, "both").where(F.col("split") == "train")
     return scale_min_max(train, omit=("player_id", "label", "split"), low=low, high=high)
 
 
 def standardize(spark: SparkSession, root: str) -> DataFrame:
-    sets = cut_lineage(training.next_season_sets(spark, root, "both"))
+    sets = training.stored_sets(spark, root, "both")
     scaler = Standardizer(training.feature_columns(sets)).fit(sets.where(F.col("split") == "train"))
     return scaler.transform(sets)
 
 
 def assign_folds(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    train = training.next_season_sets(spark, root, "both").where(F.col("split") == "train")
+    train = training.stored_sets(spark, root, "both").where(F.col("split") == "train")
     out = ordering.assign_folds(train, ["player_id", "label"], k)
     return out.select("player_id", F.col("position").cast("long").alias("position"), "fold")
 

@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 
 # Concurrent Spark ML fits submitted from the driver.
 FIT_THREADS = 6
+# Rows per partition of tree-ensemble training input.
+ROWS_PER_TREE_PARTITION = 500_000
 
 
 class Predictor:
@@ -110,6 +112,11 @@ class TreeCandidate(Candidate):
         assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
         base = assembler.transform(train.select(*[col_of(c) for c in features], col_of(label),
                                                 *([col_of(fold)] if fold else [])))
+        # Tree learners run one job per level or iteration; fewer, fuller partitions cut the
+        # task count of each job without limiting large inputs.
+        rows = base.count()
+        base = base.repartition(max(1, min(base.rdd.getNumPartitions(), -(-rows // ROWS_PER_TREE_PARTITION))))
+        base = base.persist()
         jobs = [ALL_ROWS, *holdouts]
 
         def fit_one(hold: int):
@@ -127,6 +134,7 @@ class TreeCandidate(Candidate):
 
         with ThreadPoolExecutor(max_workers=min(FIT_THREADS, len(jobs))) as pool:
             fitted = dict(pool.map(fit_one, jobs))
+        base.unpersist()
         return {k: v for k, v in fitted.items() if v is not None}
 
 

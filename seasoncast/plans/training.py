@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from seasoncast.operators.aggregates import null_audit
 from seasoncast.operators.joins import suffix_clashes
 from seasoncast.plans.profiles import stored_matrix
+from seasoncast.session import store_root
+from seasoncast.sources.store import materialize
 
 FEATURE_SETS = ("conventional", "tracking", "both")
 NON_FEATURES = ("split", "player_id", "label")
@@ -70,6 +72,15 @@ def next_season_sets(spark: SparkSession, root: str, feature_set: str = "both",
     return train.unionByName(test)
 
 
+def stored_sets(spark: SparkSession, root: str, feature_set: str = "both", store: str | None = None) -> DataFrame:
+    """:func:`next_season_sets` kept in the season store (one table per feature set), so model
+    jobs read the assembled rows instead of re-running the joins."""
+    table_dir = f"{store or store_root(spark, root)}/next_season_sets_{feature_set}"
+    built = materialize(spark, table_dir, TRAIN_SEASON,
+                        lambda: next_season_sets(spark, root, feature_set, store))[0]
+    return built.drop("season")
+
+
 def feature_columns(sets: DataFrame) -> list[str]:
     return [c for c in sets.columns if c not in NON_FEATURES]
 
