@@ -422,9 +422,14 @@ def assign_folds(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 
 def _select(data: ForecastData, candidates=None) -> tuple[list[CVResult], int | None]:
-    results = [cross_validate(c, data.train_folds, data.features, "label", "fold", data.folds)
-               for c in (candidates or default_candidates())]
-    return results, pick_best(results)
+    """Cross-validate every candidate; only the winner is refitted on all training rows."""
+    chosen = candidates or default_candidates()
+    results = [cross_validate(c, data.train_folds, data.features, "label", "fold", data.folds, refit=False)
+               for c in chosen]
+    best = pick_best(results)
+    if best is not None and results[best].model is None:
+        results[best].model = chosen[best].fit(data.train, data.features, "label")
+    return results, best
 
 
 def select_model(spark: SparkSession, root: str, feature_set: str = "both", folds: int = 5) -> DataFrame:

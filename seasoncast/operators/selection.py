@@ -15,11 +15,12 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasoncast.functions.columns import col_of
+from seasoncast.session import cut_lineage
 from seasoncast.operators.linear import ALL_ROWS, fit_linear_folds, holdout_errors, linear_stats, solve_fold_models
 
 log = logging.getLogger(__name__)
@@ -44,13 +45,15 @@ class Candidate:
     name: str
 
     def fit_folds(self, train: DataFrame, features: list[str], label: str, fold: str | None,
-                  holdouts: Sequence[int]) -> dict[int, Predictor]:
+                  holdouts: Sequence[int], refit: bool = True) -> dict[int, Predictor]:
+        """Models fitted without each holdout fold, and on all rows (key ALL_ROWS) when
+        ``refit``; candidates whose refit is free may add it regardless."""
         raise NotImplementedError
 
     def fit_and_score(self, train: DataFrame, features: list[str], label: str, fold: str,
-                      holdouts: Sequence[int]) -> tuple[dict[int, Predictor], dict[int, float]]:
+                      holdouts: Sequence[int], refit: bool = True) -> tuple[dict[int, Predictor], dict[int, float]]:
         """Fold models and each holdout fold's mean squared error."""
-        models = self.fit_folds(train, features, label, fold, holdouts)
+        models = self.fit_folds(train, features, label, fold, holdouts, refit)
         return models, fold_errors(train, models, label, fold, holdouts)
 
     def fit(self, train: DataFrame, features: list[str], label: str) -> Predictor:
@@ -64,10 +67,10 @@ class LinearCandidate(Candidate):
     method: str = "mean"
     alpha: float = 0.0
 
-    def fit_folds(self, train, features, label, fold, holdouts):
+    def fit_folds(self, train, features, label, fold, holdouts, refit=True):
         return fit_linear_folds(train, features, label, self.method, self.alpha, fold, holdouts)
 
-    def fit_and_score(self, train, features, label, fold, holdouts):
+    def fit_and_score(self, train, features, label, fold, holdouts, refit=True):
         stats, shift = linear_stats(train, features, label, fold)
         models = solve_fold_models(stats, shift, list(features), self.method, self.alpha, holdouts)
         return models, holdout_errors(stats, shift, models, holdouts)
@@ -79,36 +82,60 @@ class _MLPredictor(Predictor):
 
     def predict(self, df, output="prediction"):
         scored = self.model.transform(self.assembler.transform(df)).drop("_features")
-        if output != "_pred":
-            scored = scored.withColumn(output, F.col("_pred") + F.lit(self.offset)).drop("_pred")
-        return scored
+        return scored.withColumn(output, F.col("_pred") + F.lit(self.offset)).drop("_pred")
+
+
+class _BoostedPredictor(Predictor):
+    """Training mean plus the shrunken sum of the boosted trees' predictions."""
+
+    def __init__(self, assembler: VectorAssembler, start: float, rate: float, trees: list):
+        self.assembler, self.start, self.rate, self.trees = assembler, start, rate, trees
+
+    def predict(self, df, output="prediction"):
+        scored = self.assembler.transform(df).withColumn("_acc", F.lit(self.start))
+        for tree in self.trees:
+            scored = tree.transform(scored).withColumn("_acc", F.col("_acc") + F.lit(self.rate) * F.col("_p")).drop("_p")
+        return scored.drop("_features").withColumnRenamed("_acc", output)
+
+
+def boost(rows: DataFrame, label: str, trees: int = 100, depth: int = 3, rate: float = 0.1,
+          seed: int = 0, checkpoint_every: int = 10) -> tuple[float, list]:
+    """Least-squares gradient boosting from the training mean: each tree is a Spark ML
+    regression tree fitted to the current residuals and added with weight ``rate``.
+    The running forecast is a column of the training rows, checkpointed every few trees."""
+    start = rows.agg(F.avg(col_of(label).cast("double"))).first()[0]
+    if start is None:
+        raise ValueError("no training rows")
+    data = cut_lineage(rows.select("_features", col_of(label).cast("double").alias("_y"),
+                                   F.lit(float(start)).alias("_f")))
+    fitted = []
+    for m in range(trees):
+        current = data.withColumn("_r", F.col("_y") - F.col("_f"))
+        tree = DecisionTreeRegressor(featuresCol="_features", labelCol="_r", predictionCol="_p",
+                                     maxDepth=depth, maxBins=128, seed=seed + m).fit(current)
+        fitted.append(tree)
+        data = tree.transform(current).select("_features", "_y", (F.col("_f") + F.lit(rate) * F.col("_p")).alias("_f"))
+        if (m + 1) % checkpoint_every == 0:
+            data = cut_lineage(data)
+    return float(start), fitted
 
 
 @dataclass
 class TreeCandidate(Candidate):
-    """Random forest or gradient boosting through Spark ML.
-
-    Boosting starts from the training mean: it is fitted to label minus mean, with the
-    step halved because Spark's squared loss fits trees to twice the residual.
-    """
+    """Random forest (Spark ML) or least-squares gradient boosting from the training mean
+    (regression trees fitted to residuals, each shrunk by the learning rate)."""
 
     kind: str = "forest"
     params: dict = field(default_factory=dict)
     seed: int = 0
 
-    def _estimator(self):
-        if self.kind == "forest":
-            p = {"numTrees": 25, "minInstancesPerNode": 6, "maxDepth": 30, "featureSubsetStrategy": "all"}
-            p.update(self.params)
-            return RandomForestRegressor(featuresCol="_features", labelCol="_target", predictionCol="_pred",
-                                         seed=self.seed, **p)
-        p = {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1}
+    def _forest(self):
+        p = {"numTrees": 25, "minInstancesPerNode": 6, "maxDepth": 30, "featureSubsetStrategy": "all"}
         p.update(self.params)
-        p["stepSize"] = p["stepSize"] / 2.0
-        return GBTRegressor(featuresCol="_features", labelCol="_target", predictionCol="_pred",
-                            seed=self.seed, lossType="squared", **p)
+        return RandomForestRegressor(featuresCol="_features", labelCol="_target", predictionCol="_pred",
+                                     seed=self.seed, **p)
 
-    def fit_folds(self, train, features, label, fold, holdouts):
+    def fit_folds(self, train, features, label, fold, holdouts, refit=True):
         assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
         base = assembler.transform(train.select(*[col_of(c) for c in features], col_of(label),
                                                 *([col_of(fold)] if fold else [])))
@@ -117,22 +144,21 @@ class TreeCandidate(Candidate):
         rows = base.count()
         base = base.repartition(max(1, min(base.rdd.getNumPartitions(), -(-rows // ROWS_PER_TREE_PARTITION))))
         base = base.persist()
-        jobs = [ALL_ROWS, *holdouts]
+        jobs = ([ALL_ROWS] if refit else []) + list(holdouts)
 
         def fit_one(hold: int):
-            rows = base if hold == ALL_ROWS else base.where(col_of(fold) != F.lit(hold))
-            offset = 0.0
-            if self.kind != "forest":
-                mean = rows.agg(F.avg(col_of(label).cast("double"))).first()[0]
-                if mean is None:
-                    return hold, None
-                offset = float(mean)
-            target = rows.withColumn("_target", col_of(label).cast("double") - F.lit(offset))
-            if target.limit(1).count() == 0:
+            part = base if hold == ALL_ROWS else base.where(col_of(fold) != F.lit(hold))
+            if part.limit(1).count() == 0:
                 return hold, None
-            return hold, _MLPredictor(assembler, self._estimator().fit(target), offset)
+            if self.kind == "forest":
+                target = part.withColumn("_target", col_of(label).cast("double"))
+                return hold, _MLPredictor(assembler, self._forest().fit(target))
+            p = {"trees": 100, "depth": 3, "rate": 0.1}
+            p.update(self.params)
+            start, trees = boost(part, label, p["trees"], p["depth"], p["rate"], self.seed)
+            return hold, _BoostedPredictor(assembler, start, p["rate"], trees)
 
-        with ThreadPoolExecutor(max_workers=min(FIT_THREADS, len(jobs))) as pool:
+        with ThreadPoolExecutor(max_workers=min(FIT_THREADS, max(1, len(jobs)))) as pool:
             fitted = dict(pool.map(fit_one, jobs))
         base.unpersist()
         return {k: v for k, v in fitted.items() if v is not None}
@@ -171,12 +197,12 @@ class CVResult:
 
 
 def cross_validate(candidate: Candidate, train: DataFrame, features: list[str], label: str,
-                   fold: str, k: int) -> CVResult:
-    """Fit without each of the ``k`` folds and on all rows; score each fold. A failed fit is
-    recorded, not raised, so one failure does not end a search."""
+                   fold: str, k: int, refit: bool = True) -> CVResult:
+    """Fit without each of the ``k`` folds (and on all rows when ``refit``); score each fold.
+    A failed fit is recorded, not raised, so one failure does not end a search."""
     holdouts = list(range(k))
     try:
-        models, errors = candidate.fit_and_score(train, features, label, fold, holdouts)
+        models, errors = candidate.fit_and_score(train, features, label, fold, holdouts, refit)
         return CVResult(candidate.name, errors, models.get(ALL_ROWS))
     except Exception as err:  # a failed candidate ranks last instead of ending the run
         log.warning("candidate %s failed: %s", candidate.name, err)
