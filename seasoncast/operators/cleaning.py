@@ -46,6 +46,10 @@ class CleanSpec:
     ``keys`` are kept as ``long`` and never filled; ``flags`` become 0/1 presence flags;
     ``onehot`` and ``ordinal`` strings are encoded, other strings dropped.
     ``drop_levels`` removes indicator columns of listed levels after encoding.
+    ``layout`` orders the output: each entry is an action (``key``, ``flag``, ``nanos``,
+    ``float``, ``int``, ``onehot``, ``ordinal``) or a column name, and output columns go
+    group by group, in table order within a group; columns of no group follow last.
+    Empty keeps table order, indicators standing where their column stood.
     """
 
     exclude: tuple[str, ...] = ()
@@ -57,6 +61,7 @@ class CleanSpec:
     drop_levels: dict[str, tuple[str, ...]] = field(default_factory=dict)
     threshold: float = 0.01
     max_levels: int = 10_000
+    layout: tuple[str, ...] = ()
 
     def excludes(self, name: str) -> bool:
         return name in self.exclude or any(name.endswith(s) for s in self.exclude_suffixes)
@@ -200,6 +205,19 @@ def presence_flag(column: str, data_type: T.DataType) -> Column:
     return (~is_missing(column, data_type)).cast("int").alias(column)
 
 
+def laid_out(order: list[str], actions: dict[str, str], layout: tuple[str, ...]) -> list[str]:
+    """Columns in output order: by the first layout group naming the column or its action."""
+    if not layout:
+        return list(order)
+
+    def group(c: str) -> int:
+        if c in layout:
+            return layout.index(c)
+        return layout.index(actions[c]) if actions[c] in layout else len(layout)
+
+    return sorted(order, key=lambda c: (group(c), order.index(c)))
+
+
 class Canonicalizer(Estimator):
     """Learns how to make a raw table numeric; see the module docstring for the rules."""
 
@@ -216,6 +234,7 @@ class Canonicalizer(Estimator):
         actions = {f.name: _action(spec, f) for f in considered}
         order = [f.name for f in considered]
         n, prune, totals = plan_pruning(dataset, order, spec.threshold)
+        layout = laid_out(order, actions, spec.layout)
         position = {c: i for i, c in enumerate(order)}
         types = {f.name: f.dataType for f in fields}
         encoded = [c for c in order if actions[c] in ("onehot", "ordinal")]
@@ -228,7 +247,7 @@ class Canonicalizer(Estimator):
                     cond = term if cond is None else cond & term
             conditions[c] = cond
         levels = learn_levels(dataset, encoded, conditions, spec.max_levels)
-        model = CanonicalModel(spec, order, actions, prune, levels, n, totals, unmatched)
+        model = CanonicalModel(spec, layout, actions, prune, levels, n, totals, unmatched)
         model.output_names()  # raises on clashing output names
         return model
 

@@ -84,12 +84,14 @@ RECIPES: dict[str, Recipe] = {r.name: r for r in [
                  "sv_id"),
         onehot=("pitch_type", "events", "description", "stand", "p_throws", "bb_type"),
         flags=("on_3b", "on_2b", "on_1b"), keys=("game_pk", "pitcher", "batter"),
-        drop_levels={"pitch_type": UNSTABLE_PITCH_TYPES}),
+        drop_levels={"pitch_type": UNSTABLE_PITCH_TYPES},
+        layout=("key", "game_date", "flag", "float", "onehot", "nanos", "int")),
         period=None, window_column="game_date"),
     Recipe("exit_velocity", "pitcher_contact", CleanSpec(
         exclude=(NAME_COLUMN,), keys=("player_id",)), period="year"),
     Recipe("active_spin_features", "active_spin", CleanSpec(
-        exclude=(NAME_COLUMN, "season"), onehot=("pitch_hand",), keys=("player_id",)),
+        exclude=(NAME_COLUMN, "season"), onehot=("pitch_hand",), keys=("player_id",),
+        layout=("key", "onehot", "float")),
         prepare=_spin_ids, required_key="player_id"),
     Recipe("catch_probability_features", "catch_probability", CleanSpec(
         exclude=(NAME_COLUMN, "year", "outs_above_average"), keys=("player_id",)), period="year"),
@@ -102,7 +104,8 @@ RECIPES: dict[str, Recipe] = {r.name: r for r in [
         exclude=("player_name", "year"), keys=("player_id",)),
         period="year", prepare=_frame_id_to_long),
     Recipe("sprint_speed_features", "sprint_speed", CleanSpec(
-        exclude=(NAME_COLUMN, "team_id", "team", "season"), onehot=("position",), keys=("player_id",)),
+        exclude=(NAME_COLUMN, "team_id", "team", "season"), onehot=("position",), keys=("player_id",),
+        layout=("key", "int", "float", "onehot")),
         minimums=(("competitive_runs", 1),)),
 ]}
 
