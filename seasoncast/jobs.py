@@ -33,7 +33,7 @@ from seasoncast.operators.selection import (
     CVResult,
     LinearCandidate,
     TreeCandidate,
-    cross_validate,
+    cross_validate_all,
     pick_best,
     selection_table,
 )
@@ -424,8 +424,7 @@ def assign_folds(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 def _select(data: ForecastData, candidates=None) -> tuple[list[CVResult], int | None]:
     """Cross-validate every candidate; only the winner is refitted on all training rows."""
     chosen = candidates or default_candidates()
-    results = [cross_validate(c, data.train_folds, data.features, "label", "fold", data.folds, refit=False)
-               for c in chosen]
+    results = cross_validate_all(chosen, data.train_folds, data.features, "label", "fold", data.folds, refit=False)
     best = pick_best(results)
     if best is not None and results[best].model is None:
         results[best].model = chosen[best].fit(data.train, data.features, "label")

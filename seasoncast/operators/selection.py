@@ -209,6 +209,14 @@ def cross_validate(candidate: Candidate, train: DataFrame, features: list[str],
         return CVResult(candidate.name, {}, None, str(err))
 
 
+def cross_validate_all(candidates: Sequence[Candidate], train: DataFrame, features: list[str], label: str,
+                       fold: str, k: int, refit: bool = True) -> list[CVResult]:
+    """:func:`cross_validate` for every candidate, submitted concurrently (their Spark jobs are
+    independent and mostly small, so they overlap); results keep the candidates' order."""
+    with ThreadPoolExecutor(max_workers=max(1, min(FIT_THREADS, len(candidates)))) as pool:
+        return list(pool.map(lambda c: cross_validate(c, train, features, label, fold, k, refit), candidates))
+
+
 def pick_best(results: Sequence[CVResult]) -> int | None:
     """Index of the lowest score, earliest on a tie; failures never win."""
     best = None
