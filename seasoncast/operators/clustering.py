@@ -4,7 +4,7 @@ DBSCAN (Ester et al., 1996) runs as joins: rows are bucketed into grid cells of
 ``eps`` on the clustering coordinates, each row meets the rows of its own and adjacent
 cells, and only pairs within ``eps`` are kept. Core rows (at least ``min_samples`` rows
 within ``eps``, counting themselves) are connected by iterated minimum-label
-propagation over core-core edges, checkpointing each round; a border row joins the
+propagation over core-core edges with pointer jumping, checkpointing each round; a border row joins the
 lowest-numbered adjacent cluster, every other row is noise (-1). Clusters are numbered
 0, 1, ... in order of their smallest core key.
 """
@@ -82,6 +82,12 @@ def dbscan(df: DataFrame, key: str, features: Sequence[str], eps: float = 0.5, m
         updated = (labels.join(offered, F.col("_k") == F.col("_a"), "left")
                    .select("_k", F.least(F.col("_root"), F.coalesce(F.col("_offer"), F.col("_root"))).alias("_new"),
                            "_root"))
+        # Pointer jumping: also take the label currently held by the row the new label names,
+        # so labels cross long chains in logarithmically many rounds.
+        held = labels.select(F.col("_k").alias("_via"), F.col("_root").alias("_via_root"))
+        updated = (updated.join(held, F.col("_new") == F.col("_via"), "left")
+                   .select("_k", F.least(F.col("_new"), F.coalesce(F.col("_via_root"), F.col("_new"))).alias("_new"),
+                           "_root"))
         updated = cut_lineage(updated)
         changed = updated.where(F.col("_new") != F.col("_root")).limit(1).count()
         labels = updated.select("_k", F.col("_new").alias("_root"))

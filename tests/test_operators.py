@@ -167,6 +167,14 @@ def test_dbscan_hand_case(spark):
     assert [out[i] for i in range(7)] == [0, 0, 0, 1, 1, 1, -1]
 
 
+def test_dbscan_long_chain_is_one_cluster(spark):
+    # Keys run against the chain's direction, so the smallest key must travel the whole chain.
+    df = spark.createDataFrame([(60 - i, float(i)) for i in range(60)] + [(100, 500.0)], "id long, x double")
+    out = dict(_rows(clustering.dbscan(df, "id", ["x"], eps=1.0, min_samples=2), "id", "db_label"))
+    assert all(out[60 - i] == 0 for i in range(60))
+    assert out[100] == -1
+
+
 def test_dbscan_against_brute_force(spark):
     rng = np.random.default_rng(3)
     pts = np.vstack([rng.normal(0, 0.3, (40, 2)), rng.normal(3, 0.3, (40, 2)), rng.uniform(-2, 5, (15, 2))])
