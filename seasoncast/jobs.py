@@ -123,6 +123,7 @@ def conventional_matrix(spark: SparkSession, root: str, season: int = DEFAULT_SE
     """Batting and pitching of a season joined and keyed by tracking id; missing counts are logged."""
     out = profiles.conventional_matrix(spark, root, season)
     if audit:
+        out = cut_lineage(out)
         _log_missing("conventional_matrix", out)
     return out
 
@@ -130,6 +131,9 @@ def conventional_matrix(spark: SparkSession, root: str, season: int = DEFAULT_SE
 def tracking_matrix(spark: SparkSession, root: str, season: int = DEFAULT_SEASON, audit: bool = True) -> DataFrame:
     out = profiles.tracking_matrix(spark, root, season)
     if audit:
+        # One row per player: store it once so the audit and the caller do not both
+        # recompute the season's pitch roll-ups.
+        out = cut_lineage(out)
         _log_missing("tracking_matrix", out)
     return out
 
