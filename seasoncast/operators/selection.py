@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasoncast.functions.columns import col_of
@@ -85,36 +85,70 @@ class _MLPredictor(Predictor):
         return scored.withColumn(output, F.col("_pred") + F.lit(self.offset)).drop("_pred")
 
 
+def tree_rules(model) -> tuple:
+    """A fitted Spark ML regression tree read from its node structure (``rootNode``) as
+    nested tuples: ``("leaf", prediction)`` or ``("split", feature index, test, left, right)``
+    where ``test`` is ``("le", threshold)`` for a continuous split (left when value <= threshold)
+    or ``("in", categories)`` for a categorical one."""
+    def walk(node) -> tuple:
+        if node.getClass().getSimpleName() == "LeafNode":
+            return ("leaf", float(node.prediction()))
+        split = node.split()
+        if split.getClass().getSimpleName() == "ContinuousSplit":
+            test = ("le", float(split.threshold()))
+        else:
+            test = ("in", tuple(float(v) for v in split.leftCategories()))
+        return ("split", int(split.featureIndex()), test, walk(node.leftChild()), walk(node.rightChild()))
+    return walk(model._java_obj.rootNode())
+
+
+def rules_expression(rules: tuple, features: Sequence[str]) -> Column:
+    """The tree as one SQL CASE expression over the raw feature columns. A missing or NaN
+    value fails every test and goes right, as it does in the fitted model."""
+    if rules[0] == "leaf":
+        return F.lit(rules[1])
+    _, index, (kind, arg), left, right = rules
+    value = col_of(features[index]).cast("double")
+    goes_left = value <= F.lit(arg) if kind == "le" else value.isin(list(arg))
+    return F.when(goes_left, rules_expression(left, features)).otherwise(rules_expression(right, features))
+
+
 class _BoostedPredictor(Predictor):
-    """Training mean plus the shrunken sum of the boosted trees' predictions."""
+    """Training mean plus the shrunken sum of the boosted trees' predictions, scored as one
+    projection of CASE expressions (no per-tree model transforms)."""
 
-    def __init__(self, assembler: VectorAssembler, start: float, rate: float, trees: list):
-        self.assembler, self.start, self.rate, self.trees = assembler, start, rate, trees
+    def __init__(self, features: Sequence[str], start: float, rate: float, trees: list[tuple]):
+        self.features, self.start, self.rate, self.trees = list(features), start, rate, trees
 
     def predict(self, df, output="prediction"):
-        scored = self.assembler.transform(df).withColumn("_acc", F.lit(self.start))
-        for tree in self.trees:
-            scored = tree.transform(scored).withColumn("_acc", F.col("_acc") + F.lit(self.rate) * F.col("_p")).drop("_p")
-        return scored.drop("_features").withColumnRenamed("_acc", output)
+        acc = F.lit(self.start)
+        for rules in self.trees:
+            acc = acc + F.lit(self.rate) * rules_expression(rules, self.features)
+        return df.withColumn(output, acc)
 
 
-def boost(rows: DataFrame, label: str, trees: int = 100, depth: int = 3, rate: float = 0.1,
-          seed: int = 0, checkpoint_every: int = 10) -> tuple[float, list]:
+def boost(rows: DataFrame, label: str, features: Sequence[str], trees: int = 100, depth: int = 3,
+          rate: float = 0.1, seed: int = 0, checkpoint_every: int = 10) -> tuple[float, list[tuple]]:
     """Least-squares gradient boosting from the training mean: each tree is a Spark ML
     regression tree fitted to the current residuals and added with weight ``rate``.
-    The running forecast is a column of the training rows, checkpointed every few trees."""
+    ``rows`` holds the assembled ``_features`` vector and the raw feature columns. The
+    running forecast is a column of the training rows, checkpointed every few trees.
+    Returns the training mean and the trees as :func:`tree_rules`."""
     start = rows.agg(F.avg(col_of(label).cast("double"))).first()[0]
     if start is None:
         raise ValueError("no training rows")
-    data = cut_lineage(rows.select("_features", col_of(label).cast("double").alias("_y"),
+    kept = [col_of(c) for c in features]
+    data = cut_lineage(rows.select(*kept, "_features", col_of(label).cast("double").alias("_y"),
                                    F.lit(float(start)).alias("_f")))
     fitted = []
     for m in range(trees):
         current = data.withColumn("_r", F.col("_y") - F.col("_f"))
         tree = DecisionTreeRegressor(featuresCol="_features", labelCol="_r", predictionCol="_p",
                                      maxDepth=depth, maxBins=128, seed=seed + m).fit(current)
-        fitted.append(tree)
-        data = tree.transform(current).select("_features", "_y", (F.col("_f") + F.lit(rate) * F.col("_p")).alias("_f"))
+        rules = tree_rules(tree)
+        fitted.append(rules)
+        data = current.select(*kept, "_features", "_y",
+                              (F.col("_f") + F.lit(rate) * rules_expression(rules, features)).alias("_f"))
         if (m + 1) % checkpoint_every == 0:
             data = cut_lineage(data)
     return float(start), fitted
@@ -155,8 +189,8 @@ class TreeCandidate(Candidate):
                 return hold, _MLPredictor(assembler, self._forest().fit(target))
             p = {"trees": 100, "depth": 3, "rate": 0.1}
             p.update(self.params)
-            start, trees = boost(part, label, p["trees"], p["depth"], p["rate"], self.seed)
-            return hold, _BoostedPredictor(assembler, start, p["rate"], trees)
+            start, trees = boost(part, label, features, p["trees"], p["depth"], p["rate"], self.seed)
+            return hold, _BoostedPredictor(features, start, p["rate"], trees)
 
         with ThreadPoolExecutor(max_workers=min(FIT_THREADS, max(1, len(jobs)))) as pool:
             fitted = dict(pool.map(fit_one, jobs))

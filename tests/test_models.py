@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from seasoncast.operators.linear import ALL_ROWS
 from seasoncast.operators.neural import NetConfig, NetSpec, _forward, _init, _sgd_epoch, train_specs
-from seasoncast.operators.selection import LinearCandidate, TreeCandidate
+from seasoncast.operators.selection import LinearCandidate, TreeCandidate, boost, rules_expression, tree_rules
 from seasoncast.sources.landing import land
 
 
@@ -71,6 +71,35 @@ def _delivery(spark, rows):
     return spark.createDataFrame(rows, schema)
 
 
+def test_tree_expression_matches_the_fitted_tree(spark):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import DecisionTreeRegressor
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(80, 3))
+    y = np.where(x[:, 0] > 0.2, 2.0, -1.0) + 0.5 * x[:, 1] + rng.normal(0, 0.1, 80)
+    rows = [(i, float(a), float(b), float(c), float(t)) for i, ((a, b, c), t) in enumerate(zip(x, y))]
+    # Odd rows: a missing value and a NaN must take the same branch as in the fitted model.
+    rows += [(80, None, 0.3, -0.2, 0.0), (81, float("nan"), -1.0, 0.5, 0.0), (82, 0.2, None, float("nan"), 0.0)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, c double, y double")
+    feats = ["a", "b", "c"]
+    assembled = VectorAssembler(inputCols=feats, outputCol="_features", handleInvalid="keep").transform(df)
+    tree = DecisionTreeRegressor(featuresCol="_features", labelCol="y", maxDepth=3).fit(assembled.where("id < 80"))
+    got = tree.transform(assembled).withColumn("expr", rules_expression(tree_rules(tree), feats))
+    for r in got.collect():
+        assert r["prediction"] == r["expr"], r
+
+
+def test_boosting_starts_from_the_mean_and_shrinks_each_tree(spark):
+    from pyspark.ml.feature import VectorAssembler
+    df = spark.createDataFrame([(float(i % 7), float(i % 7 > 3) * 3.0) for i in range(42)], "a double, y double")
+    assembled = VectorAssembler(inputCols=["a"], outputCol="_features").transform(df)
+    start, trees = boost(assembled, "y", ["a"], trees=1, depth=1, rate=0.1)
+    assert abs(start - 18 / 42 * 3.0) < 1e-12
+    # One depth-1 tree on the residuals: its leaves are the residual means of each side.
+    leaves = sorted(t[1] for t in trees[0][3:])
+    assert np.allclose(leaves, [0.0 - start, 3.0 - start])
+
+
 def test_landing_keeps_latest_delivery_and_is_idempotent(spark):
     day = dt.datetime(2023, 5, 1)
     first = _delivery(spark, [(1, 1, 1, day, dt.datetime(2023, 5, 1, 10), 90.0),
