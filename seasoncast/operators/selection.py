@@ -141,10 +141,11 @@ def boost(rows: DataFrame, label: str, features: Sequence[str], trees: int = 100
     data = cut_lineage(rows.select(*kept, "_features", col_of(label).cast("double").alias("_y"),
                                    F.lit(float(start)).alias("_f")))
     fitted = []
+    learner = DecisionTreeRegressor(featuresCol="_features", labelCol="_r", predictionCol="_p",
+                                    maxDepth=depth, maxBins=128)
     for m in range(trees):
         current = data.withColumn("_r", F.col("_y") - F.col("_f"))
-        tree = DecisionTreeRegressor(featuresCol="_features", labelCol="_r", predictionCol="_p",
-                                     maxDepth=depth, maxBins=128, seed=seed + m).fit(current)
+        tree = learner.setSeed(seed + m).fit(current)
         rules = tree_rules(tree)
         fitted.append(rules)
         data = current.select(*kept, "_features", "_y",
