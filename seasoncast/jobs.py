@@ -84,7 +84,7 @@ def catcher_year_mismatches(spark: SparkSession, root: str, season: int = DEFAUL
         "player_id", "player_name", "start_year", "end_year", F.lit(season).alias("season"))
 
 
-def materialize_seasons(spark: SparkSession, root: str, seasons=SEASONS, threads: int = 4) -> DataFrame:
+def materialize_seasons(spark: SparkSession, root: str, seasons=SEASONS, threads: int = 8) -> DataFrame:
     """Build the stored cleaned seasons that are missing; report rows stored and whether built.
 
     Recipes and seasons are independent, so missing ones are built as concurrent Spark jobs
@@ -92,7 +92,9 @@ def materialize_seasons(spark: SparkSession, root: str, seasons=SEASONS, threads
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    work = [(name, int(season)) for name in recipes.STORED_RECIPES for season in seasons]
+    listed = [(name, int(season)) for name in recipes.STORED_RECIPES for season in seasons]
+    # Event-table recipes read by far the most rows; start them first so they do not trail.
+    work = sorted(listed, key=lambda item: recipes.RECIPES[item[0]].window_column is None)
 
     def build(item):
         name, season = item
@@ -100,7 +102,8 @@ def materialize_seasons(spark: SparkSession, root: str, seasons=SEASONS, threads
         return name, season, table.count(), built
 
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        rows = list(pool.map(build, work))
+        built = {(r[0], r[1]): r for r in pool.map(build, work)}
+    rows = [built[item] for item in listed]
     return spark.createDataFrame(rows, "recipe string, season int, rows long, built boolean")
 
 
