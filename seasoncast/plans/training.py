@@ -8,6 +8,7 @@ by name; a column the test season lacks is 0.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,9 +77,23 @@ def stored_sets(spark: SparkSession, root: str, feature_set: str = "both", store
     """:func:`next_season_sets` kept in the season store (one table per feature set), so model
     jobs read the assembled rows instead of re-running the joins."""
     table_dir = f"{store or store_root(spark, root)}/next_season_sets_{feature_set}"
-    built = materialize(spark, table_dir, TRAIN_SEASON,
-                        lambda: next_season_sets(spark, root, feature_set, store))[0]
-    return built.drop("season")
+
+    def build() -> DataFrame:
+        store_matrices(spark, root, feature_set, store)
+        return next_season_sets(spark, root, feature_set, store)
+
+    return materialize(spark, table_dir, TRAIN_SEASON, build)[0].drop("season")
+
+
+def store_matrices(spark: SparkSession, root: str, feature_set: str, store: str | None = None,
+                   train_season: int = TRAIN_SEASON, test_season: int = TEST_SEASON, threads: int = 5) -> None:
+    """Build the season matrices a pair of sets reads, as concurrent Spark jobs; each is an
+    independent roll-up and join of its own season."""
+    needed = {("conventional_matrix", s) for s in (train_season, train_season + 1, test_season, test_season + 1)}
+    if feature_set != "conventional":
+        needed |= {("tracking_matrix", train_season), ("tracking_matrix", test_season)}
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        list(pool.map(lambda item: stored_matrix(spark, root, item[0], item[1], store), sorted(needed)))
 
 
 def feature_columns(sets: DataFrame) -> list[str]:
