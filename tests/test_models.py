@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from seasoncast.operators.linear import ALL_ROWS
 from seasoncast.operators.neural import NetConfig, NetSpec, _forward, _init, _sgd_epoch, train_specs
 from seasoncast.operators.selection import LinearCandidate, TreeCandidate, boost, rules_expression, tree_rules
-from seasoncast.sources.landing import land
+from seasoncast.sources.landing import land, read_landed
+from seasoncast.streaming.landing import start_landing
 
 
 def test_network_gradient_matches_finite_differences():
@@ -112,3 +113,23 @@ def test_landing_keeps_latest_delivery_and_is_idempotent(spark):
     again = land(spark, correction.unionByName(first), table)
     rows = sorted((r["pitch_number"], r["release_speed"], r["season"]) for r in again.collect())
     assert rows == [(1, 91.5, 2023), (2, 85.0, 2023)]
+
+
+def test_stream_landing_upserts_restarts_and_ignores_folder_partitions(spark):
+    schema = "game_pk long, at_bat_number int, pitch_number int, game_date timestamp, loaded_at timestamp, pitch_type string"
+    day, t1, t2 = dt.datetime(2023, 5, 1), dt.datetime(2023, 5, 2), dt.datetime(2023, 5, 3)
+    first = [(1, 1, 1, day, t1, "FF"), (1, 1, 1, day, t1, "FF"), (1, 1, 2, day, t1, "SL")]
+    second = [(1, 1, 2, day, t2, "CH"), (2, 1, 1, dt.datetime(2024, 6, 1), t2, "SI")]
+    run = tempfile.mkdtemp(prefix="run-")
+    inbox, table, progress = (os.path.join(run, p) for p in ("inbox", "landed", "progress"))
+    deliveries = [spark.createDataFrame(rows, schema) for rows in (first, second)]
+    struct = deliveries[0].schema
+    deliveries[0].write.parquet(os.path.join(inbox, "delivery=0000"))
+    start_landing(spark, inbox, struct, table, progress).awaitTermination()
+    deliveries[1].write.parquet(os.path.join(inbox, "delivery=0001"))
+    for _ in range(2):  # a restart with nothing new changes nothing
+        start_landing(spark, inbox, struct, table, progress).awaitTermination()
+        landed = read_landed(spark, table)
+        assert sorted(landed.columns) == sorted(struct.fieldNames() + ["season"])
+        got = sorted((r["game_pk"], r["pitch_number"], r["pitch_type"], r["season"]) for r in landed.collect())
+        assert got == [(1, 1, "FF", 2023), (1, 2, "CH", 2023), (2, 1, "SI", 2024)]
