@@ -91,7 +91,7 @@ RECIPES: dict[str, Recipe] = {r.name: r for r in [
         exclude=(NAME_COLUMN,), keys=("player_id",)), period="year"),
     Recipe("active_spin_features", "active_spin", CleanSpec(
         exclude=(NAME_COLUMN, "season"), onehot=("pitch_hand",), keys=("player_id",),
-        layout=("key", "onehot", "float")),
+        layout=("key", "onehot", "float"), threshold=0.0),  # spin gaps are filled, never pruned
         prepare=_spin_ids, required_key="player_id"),
     Recipe("catch_probability_features", "catch_probability", CleanSpec(
         exclude=(NAME_COLUMN, "year", "outs_above_average"), keys=("player_id",)), period="year"),

@@ -42,3 +42,23 @@ def test_pairs_join_on_the_key_not_the_position(spark):
     sets = training.next_season_sets(spark, root, "conventional", store)
     got = [(r["split"], r["player_id"], r["label"]) for r in sets.collect()]
     assert got == [("train", 101, 2.0)]
+
+
+def test_spin_gaps_are_filled_not_pruned(spark):
+    from seasoncast import jobs
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spin_cols = ["active_spin_4s", "active_spin_si", "active_spin_fc", "active_spin_ch", "active_spin_cu",
+                 "active_spin_sl", "active_spin_st"]
+    # Made-up pitchers: 101 of them, one with a single missing spin value (under 1% of the season).
+    spin = [(f"Pitcher{i}, Test", "R" if i % 2 else "L", *([None] if i == 7 else [0.5]), *[0.4] * 6, 2023)
+            for i in range(101)]
+    _write(spark, root, "active_spin", spin,
+           "last_name_first_name string, pitch_hand string, " + ", ".join(f"{c} double" for c in spin_cols)
+           + ", season int")
+    register = [(f"p{i}", 1000 + i, None, None, f"Pitcher{i}", "Test", 2020.0, 2024.0, i) for i in range(101)]
+    _write(spark, root, "player_register", register,
+           "key_person string, key_mlbam long, key_fangraphs long, key_bbref string, name_last string, "
+           "name_first string, mlb_played_first double, mlb_played_last double, reg_order long")
+    out = {r["player_id"]: r for r in jobs.active_spin_features(spark, root, 2023).collect()}
+    assert len(out) == 101
+    assert out[1007]["active_spin_4s"] == 0.0 and out[1007]["pitch_hand_R"] == 1.0
