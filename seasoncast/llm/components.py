@@ -13,27 +13,21 @@ def components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has the long columns ``a`` and ``b``; nulls and loops are ignored, and repeated or
     reversed edges count once. Returns ``id`` and ``component``, the smallest id reachable.
-    Each round joins aggregated minima back to the edges, so that a vertex with very many edges
-    is never gathered in one place. The number of rounds grows with the logarithm of the
-    longest path.
+    Each round joins materialised minima to the edges, so that Spark can split the edges of a
+    vertex that has very many. The number of rounds grows with the logarithm of the longest path.
     """
     links = cut_lineage(edges.where("a <> b")
                         .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct())
-    while not _stars(links):
-        both = links.union(links.select("lo", "hi"))
-        nearest = both.groupBy("hi").agg(F.min("lo").alias("m")).select("hi", F.least("hi", "m").alias("m"))
-        large = both.where("lo > hi").join(nearest, "hi").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
-        large = cut_lineage(large.where("hi <> lo").distinct())
-        nearest = large.groupBy("hi").agg(F.min("lo").alias("m"))
-        small = large.join(nearest, "hi").where("lo <> m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
-        links = cut_lineage(small.union(nearest).distinct())
+    while True:
+        lowest = cut_lineage(links.groupBy("hi").agg(F.min("lo").alias("m"), F.count("*").alias("n"))
+                             .select(F.col("hi").alias("id"), "m", "n"))
+        upward = links.join(lowest, links["lo"] == lowest["id"], "left")
+        if lowest.where("n > 1").isEmpty() and upward.where("m IS NOT NULL").isEmpty():
+            break
+        # Larger neighbours of a vertex move to its smallest neighbour, then so do its smaller ones.
+        large = cut_lineage(upward.select("hi", F.coalesce("m", "lo").alias("lo")).union(lowest.select("id", "m")).distinct())
+        lowest = large.groupBy("hi").agg(F.min("lo").alias("m"))
+        small = large.join(lowest, "hi").where("lo <> m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+        links = cut_lineage(small.union(lowest).distinct())
     centres = links.select(F.col("lo").alias("id"), F.col("lo").alias("component")).distinct()
     return links.select(F.col("hi").alias("id"), F.col("lo").alias("component")).union(centres)
-
-
-def _stars(links: DataFrame) -> bool:
-    """Whether every vertex is a centre or has one edge, to a centre."""
-    ends = links.groupBy("hi").count().withColumnRenamed("hi", "id")
-    if not ends.where("count > 1").isEmpty():
-        return False
-    return links.join(ends, links["lo"] == ends["id"], "left_semi").isEmpty()
