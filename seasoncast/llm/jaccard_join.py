@@ -37,6 +37,7 @@ from seasoncast.session import cut_lineage
 
 REGION_SHINGLES = 4_000_000
 FLUSH = 1_000_000
+USUAL_SHARE = 0.001
 PIVOT_DOCUMENTS = 64
 
 
@@ -55,8 +56,9 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80,
     present = prints.where("doc_id IS NOT NULL AND n_shingles > 0")
     sets = present.groupBy("k1", "k2", "n_shingles").agg(F.min("doc_id").alias("id"))
 
+    usual = docs.sparkSession.sparkContext.broadcast(_usual_shingles(docs, words))
     signatures = docs.where("doc_id IS NOT NULL").mapInArrow(
-        lambda b: _signatures(b, words, percent), "sig long, id long, peer long")
+        lambda b: _signatures(b, words, percent, usual.value), "sig long, id long, peer long")
     loose = components(signatures.repartition("sig").sortWithinPartitions("sig", "id")
                        .mapInArrow(_meetings, "a long, b long").distinct())
     members = cut_lineage(sets.join(loose, "id").select("id", "n_shingles", F.col("component").alias("region")))
@@ -120,7 +122,37 @@ def _class_edges(percent: int) -> np.ndarray:
     return np.array(edges)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _usual_shingles(docs: DataFrame, words: int) -> np.ndarray:
+    """Sorted shingles that about one document in ``1 / USUAL_SHARE`` holds, such as shared passages.
+
+    Signatures leave them out, so that a passage alone brings no documents together. Two sets
+    differ no more without them than with them, so no link is lost, whichever shingles these
+    are. They number at most a document's mean shingles / ``USUAL_SHARE`` * 2.
+    """
+    def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, counts, fresh, held, seen = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0, 0
+
+        def merged() -> tuple[np.ndarray, np.ndarray]:
+            found, code = np.unique(np.concatenate([values, *fresh]), return_inverse=True)
+            sums = np.bincount(code, weights=np.concatenate([counts, np.ones(held, np.int64)]), minlength=len(found)).astype(np.int64)
+            kept = sums > max(1, seen * USUAL_SHARE / 4)
+            return found[kept], sums[kept]
+
+        for batch in slices(batches):
+            fresh.append(_sets_of(batch, words)[0])
+            held += len(fresh[-1])
+            seen += batch.num_rows
+            if held > FLUSH:
+                values, counts = merged()
+                fresh, held = [], 0
+        values, counts = merged()
+        yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["shingle", "documents"])
+
+    found = docs.mapInArrow(often, "shingle long, documents long").groupBy("shingle").agg(F.sum("documents").alias("documents"))
+    return np.sort(found.where(F.col("documents") >= max(4, docs.count() * USUAL_SHARE / 2)).select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+
+
+def _signatures(batches: Iterator[pa.RecordBatch], words: int, percent: int, usual: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Rows (sig, id): hashes of parts of each document's set, at least one shared by linked sets.
 
     A pair meets in the class of its larger set, so a document signs for its own class and, if a
@@ -140,14 +172,18 @@ def _signatures(batches: Iterator[pa.RecordBatch], words: int, percent: int) ->
         sizes = np.diff(bounds)
         own = np.searchsorted(edges, sizes, "right") - 1
         partner = sizes * 100 // percent
+        if len(usual):
+            rare = usual[np.minimum(np.searchsorted(usual, values), len(usual) - 1)] != values
+            values, bounds = values[rare], np.append(0, np.cumsum(rare))[bounds]
+        left = np.diff(bounds)
         hashed = mix(values * PLACES[4])
         for step in (0, 1):
             rows = np.flatnonzero((sizes > 0) & (partner >= edges[own + step]))
             if not len(rows):
                 continue
-            level, counts = own[rows] + step, sizes[rows]
+            level, counts = own[rows] + step, left[rows]
             largest = edges[level + 1] - 1
-            needed = (counts + np.minimum(largest, partner[rows])) * (100 - percent) // (100 + percent) + 1
+            needed = (sizes[rows] + np.minimum(largest, partner[rows])) * (100 - percent) // (100 + percent) + 1
             parts = 2 * largest * (100 - percent) // (100 + percent) + 1
             parts += np.where(parts > 1, 1 + parts // 6, 0)
             shift = np.append(0, np.cumsum(counts)[:-1])
@@ -155,12 +191,10 @@ def _signatures(batches: Iterator[pa.RecordBatch], words: int, percent: int) ->
             # Sets are sorted, so equal parts of the range of hashes are runs.
             part = (values[index] >> np.uint64(32)) * np.repeat(parts, counts).astype(np.uint64) >> np.uint64(32)
             owner = np.repeat(np.arange(len(rows)), counts)
-            new = np.ones(len(part), bool)
-            new[1:] = (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])
-            starts = np.flatnonzero(new)
+            starts = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (owner[1:] != owner[:-1]))[:len(part)])
             where = owner[starts]
             tag = part[starts] * PLACES[5] + level[where].astype(np.uint64) * PLACES[6]
-            sigs = mix(np.add.reduceat(hashed[index], starts) + tag)
+            sigs = mix(np.add.reduceat(hashed[index], starts) + tag) if len(starts) else tag
             filled = np.bincount(where, minlength=len(rows))
             rank = np.arange(len(where)) - np.repeat(np.append(0, np.cumsum(filled)[:-1]), filled)
             kept = rank < needed[where]
