@@ -16,8 +16,8 @@ short list of differences:
   form a smaller region, which is joined the same way;
 * when a region stops shrinking, shared differences decide the remaining pairs exactly.
 
-A region too large for one task first loses its ball in a distributed pass; what stays is joined
-in pairs of blocks.
+A region too large for one task is divided again by signatures of its own. One that they don't
+divide loses its ball in a distributed pass, and what stays is joined in pairs of blocks.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from seasoncast.llm.components import components
 from seasoncast.llm.tables import small_or_shuffled
 from seasoncast.session import cut_lineage
 
-REGION_SHINGLES = 4_000_000
+REGION_SHINGLES = 2_000_000
 FLUSH = 1_000_000
 USUAL_SHARE = 0.001
 PIVOT_DOCUMENTS = 64
@@ -56,20 +56,19 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80,
     present = prints.where("doc_id IS NOT NULL AND n_shingles > 0")
     sets = present.groupBy("k1", "k2", "n_shingles").agg(F.min("doc_id").alias("id"))
 
-    usual = docs.sparkSession.sparkContext.broadcast(_usual_shingles(docs, words))
-    signatures = docs.where("doc_id IS NOT NULL").mapInArrow(
-        lambda b: _signatures(b, words, percent, usual.value), "sig long, id long, peer long")
-    loose = components(signatures.repartition("sig").sortWithinPartitions("sig", "id")
-                       .mapInArrow(_meetings, "a long, b long").distinct())
-    members = cut_lineage(sets.join(loose, "id").select("id", "n_shingles", F.col("component").alias("region")))
-    regions = members.groupBy("region").agg(F.count("*").alias("documents"), F.sum("n_shingles").alias("shingles"))
-    members = members.join(regions.where("documents > 1"), "region")
-
-    small = members.where(F.col("shingles") <= region_shingles).select("region", "id")
-    edges = _join_regions(_with_sets(docs, small, words), percent)
-    large = members.where(F.col("shingles") > region_shingles).select("region", "id", "shingles")
-    if not large.isEmpty():
-        edges = edges.union(_join_large(_with_sets(docs, large, words), percent, region_shingles))
+    members, before = _regions(docs.where("doc_id IS NOT NULL"), sets, words, percent), None
+    edges = _join_regions(_with_sets(docs, members.where(F.col("shingles") <= region_shingles).select("region", "id"), words), percent)
+    while not (large := members.where(F.col("shingles") > region_shingles)).isEmpty():
+        size = large.agg(F.sum("n_shingles")).first()[0]
+        if before is not None and size > 0.8 * before:
+            edges = edges.union(_join_large(_with_sets(docs, large.select("region", "id"), words), percent, region_shingles))
+            break
+        # What is usual within these regions differs from what is usual in the corpus, and divides them.
+        before = size
+        ids = small_or_shuffled(large.select(F.col("id").alias("doc_id")))
+        members = _regions(docs.join(ids, "doc_id", "left_semi"), sets.join(large.select("id"), "id", "left_semi"), words, percent)
+        small = members.where(F.col("shingles") <= region_shingles).select("region", "id")
+        edges = edges.union(_join_regions(_with_sets(docs, small, words), percent))
     # A doc_id that came with several texts ties their sets together.
     several = present.groupBy("doc_id").agg(F.countDistinct("k1", "k2").alias("n")).where("n > 1").select("doc_id")
     ties = present.join(several, "doc_id").join(sets, ["k1", "k2", "n_shingles"]).select(
@@ -81,6 +80,17 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80,
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
+def _regions(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """The sets that share a signature with others: ``id``, ``n_shingles``, ``region`` and the region's ``shingles``."""
+    usual = docs.sparkSession.sparkContext.broadcast(_usual_shingles(docs, words))
+    signatures = docs.mapInArrow(lambda b: _signatures(b, words, percent, usual.value), "sig long, id long, peer long")
+    loose = components(signatures.repartition("sig").sortWithinPartitions("sig", "id")
+                       .mapInArrow(_meetings, "a long, b long").distinct())
+    members = cut_lineage(sets.join(loose, "id").select("id", "n_shingles", F.col("component").alias("region")))
+    regions = members.groupBy("region").agg(F.count("*").alias("documents"), F.sum("n_shingles").alias("shingles"))
+    return cut_lineage(members.join(regions.where("documents > 1").drop("documents"), "region"))
+
+
 def keep_one_per_component(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near duplicates: of each component the row with the smallest doc_id.
 
@@ -159,59 +169,65 @@ def _signatures(batches: Iterator[pa.RecordBatch], words: int, percent: int, usu
     linked set can be that large, for the next. Each class cuts the range of hashes into more
     parts than two linked sets there have differences. Every filled part before the first one
     that agrees holds a difference; so the first ``differences + 1`` filled parts are enough.
-    A set that fills fewer signs its empty parts too.
+    The ``usual`` shingles are left out at first. A set that then fills too few parts also signs
+    for the parts of its whole set, and if those are too few, for every part as an empty one:
+    two such sets meet there.
 
     Of the documents that a task sees, one sends each signature; ``peer`` ties the others to it.
     """
     edges = _class_edges(percent)
     found: list[tuple[np.ndarray, np.ndarray]] = []
-    held = 0
     for batch in slices(batches):
         values, bounds = _sets_of(batch, words)
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
         sizes = np.diff(bounds)
-        own = np.searchsorted(edges, sizes, "right") - 1
-        partner = sizes * 100 // percent
+        rare = np.ones(len(values), bool)
         if len(usual):
             rare = usual[np.minimum(np.searchsorted(usual, values), len(usual) - 1)] != values
-            values, bounds = values[rare], np.append(0, np.cumsum(rare))[bounds]
-        left = np.diff(bounds)
-        hashed = mix(values * PLACES[4])
+        rare_values, rare_bounds = values[rare], np.append(0, np.cumsum(rare))[bounds]
+        own = np.searchsorted(edges, sizes, "right") - 1
+        partner = sizes * 100 // percent
         for step in (0, 1):
             rows = np.flatnonzero((sizes > 0) & (partner >= edges[own + step]))
-            if not len(rows):
-                continue
-            level, counts = own[rows] + step, left[rows]
+            level = own[rows] + step
             largest = edges[level + 1] - 1
             needed = (sizes[rows] + np.minimum(largest, partner[rows])) * (100 - percent) // (100 + percent) + 1
             parts = 2 * largest * (100 - percent) // (100 + percent) + 1
             parts += np.where(parts > 1, 1 + parts // 6, 0)
-            shift = np.append(0, np.cumsum(counts)[:-1])
-            index = np.repeat(bounds[:-1][rows] - shift, counts) + np.arange(counts.sum())
-            # Sets are sorted, so equal parts of the range of hashes are runs.
-            part = (values[index] >> np.uint64(32)) * np.repeat(parts, counts).astype(np.uint64) >> np.uint64(32)
-            owner = np.repeat(np.arange(len(rows)), counts)
-            starts = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (owner[1:] != owner[:-1]))[:len(part)])
-            where = owner[starts]
-            tag = part[starts] * PLACES[5] + level[where].astype(np.uint64) * PLACES[6]
-            sigs = mix(np.add.reduceat(hashed[index], starts) + tag) if len(starts) else tag
-            filled = np.bincount(where, minlength=len(rows))
-            rank = np.arange(len(where)) - np.repeat(np.append(0, np.cumsum(filled)[:-1]), filled)
-            kept = rank < needed[where]
-            found.append((sigs[kept], ids[rows][where[kept]]))
-            held += int(kept.sum())
-            for row in np.flatnonzero(filled < needed):
-                empty = np.setdiff1d(np.arange(parts[row], dtype=np.uint64), part[starts[where == row]])
-                sigs = mix(empty * PLACES[5] + np.uint64(level[row]) * PLACES[6])
-                found.append((sigs, np.full(len(sigs), ids[rows[row]])))
-                held += len(sigs)
-        if held > FLUSH:
+            tag = level.astype(np.uint64) * PLACES[6]
+            sigs, owner, few = _part_hashes(rare_values, rare_bounds, rows, parts, needed, tag)
+            found.append((sigs, ids[rows[owner]]))
+            sigs, owner, fewer = _part_hashes(values, bounds, rows[few], parts[few], needed[few], tag[few] + PLACES[7])
+            found.append((sigs, ids[rows[few][owner]]))
+            for i in np.flatnonzero(few)[fewer]:
+                empty = mix(np.arange(parts[i], dtype=np.uint64) * PLACES[8] + tag[i])
+                found.append((empty, np.full(len(empty), ids[rows[i]])))
+        if sum(len(x) for x, _ in found) > FLUSH:
             yield _first_of_each(found)
-            found, held = [], 0
+            found = []
     if found:
         yield _first_of_each(found)
 
 
+def _part_hashes(values: np.ndarray, bounds: np.ndarray, rows: np.ndarray, parts: np.ndarray, needed: np.ndarray,
+                 tag: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the first ``needed`` filled of each row's ``parts``, the index of each one's row, and which rows fill fewer."""
+    counts = np.diff(bounds)[rows]
+    if not counts.sum():
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.ones(len(rows), bool)
+    index = np.repeat(bounds[:-1][rows] - np.append(0, np.cumsum(counts)[:-1]), counts) + np.arange(counts.sum())
+    owner = np.repeat(np.arange(len(rows)), counts)
+    # Sets are sorted, so equal parts of the range of hashes are runs.
+    part = (values[index] >> np.uint64(32)) * parts.astype(np.uint64)[owner] >> np.uint64(32)
+    starts = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])))
+    sums = np.add.reduceat(mix(values[index] * PLACES[4]), starts)
+    part, owner = part[starts], owner[starts]
+    filled = np.bincount(owner, minlength=len(rows))
+    rank = np.arange(len(owner)) - np.repeat(np.append(0, np.cumsum(filled)[:-1]), filled)
+    kept = rank < needed[owner]
+    return mix(sums + part * PLACES[5] + tag[owner])[kept], owner[kept], filled < needed
+
+
 def _first_of_each(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     """Each signature once, with its smallest id; each other id once more for every such id it met."""
     sigs = np.concatenate([x for x, _ in found]).view(np.int64)
