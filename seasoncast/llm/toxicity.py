@@ -111,9 +111,10 @@ def fit_weights(own: list, swapped: list, plain: list, label: np.ndarray, weight
         out[-1] = -4.0 if not len(label) or label.max() == 0 else 4.0
         return out
     weight = weight / weight.mean()
-    flat, owner = np.concatenate(own), np.repeat(np.arange(len(own)), [len(x) for x in own])
-    seen = np.bincount(flat, minlength=BUCKETS)
-    toxic = np.bincount(flat, weights=label[owner], minlength=BUCKETS)
+    seen, toxic = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for buckets, value in zip(own, label, strict=True):
+        seen[buckets] += 1
+        toxic[buckets] += value
     share = label.mean()
     excess = (toxic - share * seen) / np.sqrt(share * (1 - share) * (seen + 5))
     chosen = np.argsort(-np.abs(excess), kind="stable")[:features]
@@ -122,7 +123,7 @@ def fit_weights(own: list, swapped: list, plain: list, label: np.ndarray, weight
     place[chosen] = np.arange(len(chosen))
 
     def matrix(sets: list) -> np.ndarray:
-        found = np.zeros((len(sets), len(chosen) + 1))
+        found = np.zeros((len(sets), len(chosen) + 1), np.float32)
         found[:, -1] = 1
         for row, buckets in enumerate(sets):
             at = place[buckets]
@@ -132,15 +133,16 @@ def fit_weights(own: list, swapped: list, plain: list, label: np.ndarray, weight
     rows = matrix(own)
     changes = [matrix([a for a, b in zip(own, other, strict=True) if b is not None]) - matrix([b for b in other if b is not None])
                for other in (swapped, plain)]
-    penalty = np.diag(np.append(np.full(len(chosen), ridge), 1e-3)) + fairness * sum(c.T @ c for c in changes)
+    penalty = np.diag(np.append(np.full(len(chosen), ridge), 1e-3)) + fairness * sum((c.T @ c).astype(float) for c in changes)
     beta = np.zeros(len(chosen) + 1)
     beta[-1] = np.log((weight @ label) / (weight @ (1 - label)))
     for _ in range(25):
         chance = 1 / (1 + np.exp(-np.clip(rows @ beta, -30, 30)))
         slope = rows.T @ (weight * (label - chance)) - penalty @ beta
-        step = np.linalg.solve((rows * (weight * chance * (1 - chance))[:, None]).T @ rows + penalty, slope)
+        curved = rows * np.sqrt(weight * chance * (1 - chance)).astype(np.float32)[:, None]
+        step = np.linalg.solve((curved.T @ curved).astype(float) + penalty, slope)
         beta += step * min(1.0, 4.0 / max(1e-9, np.abs(step).max()))
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-5:
             break
     out[chosen], out[-1] = beta[:-1], beta[-1]
     return out
