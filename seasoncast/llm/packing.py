@@ -23,8 +23,8 @@ from seasoncast.llm.arrays import slices
 #: How the rank files' tokenizer cuts text into pieces.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SEQUENCE = 4096
-WINDOW_TOKENS = 4_000_000
-CACHED_WORDS = 400_000
+WINDOW_TOKENS = 1_000_000
+CACHED_WORDS = 250_000
 SCHEMA = """sequence_id long, input_ids binary, n_tokens int, cu_seqlens array<int>, position_ids binary,
     doc_ids array<long>, doc_offsets array<long>"""
 
