@@ -456,6 +456,9 @@ def evaluate_next_season(spark: SparkSession, root: str, feature_set: str = "bot
     log.info("evaluate_next_season: %s chosen, test mse %s over %s rows",
              results[best].candidate, mse_row["mse"], mse_row["rows"])
     report = residual_report(spark, root, scored=scored)
+    for kind, order in (("over", F.col("error").asc()), ("under", F.col("error").desc())):
+        for row in report.orderBy(order, "player_id").limit(5).collect():
+            log.info("most %s-forecast: %s", kind, row.asDict())
     return report.select("player_id", F.col("war").alias("label"), F.col("war_p").alias("prediction"),
                          "error", "player_first", "player_last")
 
