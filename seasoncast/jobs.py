@@ -19,7 +19,6 @@ from seasoncast.operators import aggregates, binning, clustering, ordering
 from seasoncast.operators.cleaning import (
     learn_levels,
     onehot_columns,
-    ordinal_column,
     presence_flag,
     prune_sparse_nulls as prune_rows,
 )
@@ -28,6 +27,7 @@ from seasoncast.operators.joins import crosswalk_ids as crosswalk
 from seasoncast.operators.joins import resolve_names as resolve
 from seasoncast.operators.linear import ALL_ROWS, holdout_errors, linear_stats, solve_fold_models
 from seasoncast.operators.neural import NetCandidate, NetConfig, NetSpec, train_specs
+from seasoncast.operators.ordering import rank_levels
 from seasoncast.operators.scaling import Standardizer, min_max_scale as scale_min_max, pca
 from seasoncast.operators.selection import (
     CVResult,
@@ -237,9 +237,9 @@ def one_hot_levels(spark: SparkSession, root: str, column: str = "pitch_type",
 
 
 def ordinal_codes(spark: SparkSession, root: str, column: str = "teamIDBR") -> DataFrame:
+    """Each team row with the 0-based rank of ``column`` among its sorted distinct values."""
     teams = read_table(spark, root, "team_codes")
-    levels = learn_levels(teams, [column], {})[column]
-    return teams.select("teamID", "yearID", ordinal_column(column, levels).alias("code"))
+    return rank_levels(teams, column, "code").select("teamID", "yearID", "code")
 
 
 def prune_sparse_nulls(spark: SparkSession, root: str, threshold: float = 0.01) -> DataFrame:
@@ -547,11 +547,8 @@ def _network_grid(data: ForecastData, epochs: int = 200):
     for i, (r, b, h1, h2) in enumerate(combos):
         cfg = NetConfig(kind="mlp", hidden=(h1,) if h2 == 0 else (h1, h2), rate=r, batch=b, epochs=epochs)
         specs += [NetSpec(i * len(holds) + j, h, cfg) for j, h in enumerate(holds)]
-    try:
-        predictors, errors = train_specs(data.train_folds, data.features, "label", "fold", specs)
-    except Exception as err:  # the whole search failed: every combination is reported failed
-        log.warning("network grid failed: %s", err)
-        predictors, errors = {}, {}
+    # A fit fails on its own when its error is not finite; errors of Spark itself end the search.
+    predictors, errors = train_specs(data.train_folds, data.features, "label", "fold", specs)
     rows = []
     for i, (r, b, h1, h2) in enumerate(combos):
         fold_keys = [i * len(holds) + j for j in range(1, len(holds))]

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from seasoncast.functions.columns import col_of
 
 
+# Up to this many series, their ranges are broadcast; beyond it they are joined by a shuffle.
+MAX_BROADCAST_SERIES = 100_000
+
+
 def _edge(lo: Column, hi: Column, n: int, i: Column) -> Column:
     """Edge ``i`` of ``n`` equal-width bins over [lo, hi]; the last edge is exactly ``hi``."""
     step = (hi - lo) / F.lit(float(n))
@@ -51,8 +55,9 @@ def histogram(df: DataFrame, value: str, bins: int, series: str | None = None) -
         "series",
         F.when(same, F.col("_min") - 0.5).otherwise(F.col("_min")).alias("_lo"),
         F.when(same, F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi"))
-    # Without a series the range table has exactly one row, so broadcasting it is safe.
-    attach = ranges if series else F.broadcast(ranges)
+    # One row per series; a hot series then needs no shuffle of its values.
+    few = not series or ranges.limit(MAX_BROADCAST_SERIES + 1).count() <= MAX_BROADCAST_SERIES
+    attach = F.broadcast(ranges) if few else ranges
     counts = (values.join(attach, "series", "inner")
               .select("series", equal_width_bin(F.col("_v"), F.col("_lo"), F.col("_hi"), bins).alias("bin"))
               .groupBy("series", "bin").agg(F.count(F.lit(1)).alias("count")))

@@ -60,7 +60,7 @@ def _neighbour_pairs(points: DataFrame, dims: int, eps: float) -> DataFrame:
 
 
 def dbscan(df: DataFrame, key: str, features: Sequence[str], eps: float = 0.5, min_samples: int = 10,
-           label: str = "db_label", max_rounds: int = 1000) -> DataFrame:
+           label: str = "db_label") -> DataFrame:
     """Density-based clusters of unscaled rows; see the module docstring. Keys must be unique."""
     dims = len(features)
     points = df.select(col_of(key).alias("_k"),
@@ -76,7 +76,7 @@ def dbscan(df: DataFrame, key: str, features: Sequence[str], eps: float = 0.5, m
              .join(core_ids.withColumnRenamed("_core", "_b"), "_b"))
     edges = cut_lineage(edges)
     labels = core.select("_k", F.col("_k").alias("_root"))
-    for _ in range(max_rounds):
+    while True:
         offered = (edges.join(labels.withColumnRenamed("_k", "_b"), "_b")
                    .groupBy("_a").agg(F.min("_root").alias("_offer")))
         updated = (labels.join(offered, F.col("_k") == F.col("_a"), "left")

@@ -109,35 +109,6 @@ class LinearModel:
         return df.withColumn(output, self.expression())
 
 
-def _lasso_objective(cxx: np.ndarray, cxy: np.ndarray, n: int, alpha: float, w: np.ndarray) -> float:
-    """(1/2n)|y - Xw|^2 + alpha |w|_1, up to the constant |y|^2 / 2n."""
-    return float((0.5 * w @ cxx @ w - cxy @ w) / n + alpha * np.abs(w).sum())
-
-
-def _polish(cxx: np.ndarray, cxy: np.ndarray, n: int, alpha: float, w: np.ndarray) -> np.ndarray | None:
-    """Exact solution on the current support and signs, if it satisfies the optimality
-    conditions of the whole problem; else None."""
-    active = np.flatnonzero(w != 0.0)
-    if active.size == 0:
-        return w if np.all(np.abs(cxy) <= n * alpha * (1 + 1e-9)) else None
-    signs = np.sign(w[active])
-    sub = cxx[np.ix_(active, active)]
-    wa = np.linalg.lstsq(sub, cxy[active] - n * alpha * signs, rcond=None)[0]
-    if np.any(np.sign(wa) != signs):
-        return None
-    cand = np.zeros_like(w)
-    cand[active] = wa
-    grad = cxy - cxx @ cand
-    slack = n * alpha * (1 + 1e-7) + 1e-12 * max(1.0, float(np.abs(cxy).max()))
-    inactive = np.ones(w.size, bool)
-    inactive[active] = False
-    if np.any(np.abs(grad[inactive]) > slack):
-        return None
-    if not np.allclose(grad[active], n * alpha * signs, rtol=1e-6, atol=1e-9 * max(1.0, n * alpha)):
-        return None
-    return cand
-
-
 def lasso_homotopy(cxx: np.ndarray, cxy: np.ndarray, lam: float, max_steps: int = 20_000) -> np.ndarray | None:
     """Solution of 1/2 |y - Xw|^2 + lam |w|_1 by following the lasso path from w = 0
     (least-angle regression with the lasso modification, Efron et al. 2004) down to
@@ -229,8 +200,8 @@ def lasso_descent(cxx: np.ndarray, cxy: np.ndarray, n: int, alpha: float, tol: f
                 if step > biggest:
                     biggest = step
         if biggest <= tol * scale:
-            break
-    return w
+            return w
+    raise ArithmeticError(f"lasso did not converge in {max_sweeps} sweeps")
 
 
 def solve_fold_models(stats: dict[int, tuple[int, np.ndarray, np.ndarray]], shift: np.ndarray,

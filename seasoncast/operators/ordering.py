@@ -97,3 +97,12 @@ def extremes(df: DataFrame, value: str, key: str, k: int = 5,
 def slice_rows(df: DataFrame, order: Sequence[str | Column], start: int = 0, n: int = 5) -> DataFrame:
     """Rows ``start`` .. ``start + n - 1`` in ``order``."""
     return df.orderBy(*_order_cols(order)).offset(start).limit(n)
+
+
+def rank_levels(df: DataFrame, column: str, output: str) -> DataFrame:
+    """``df`` with the 0-based rank of ``column`` among its sorted distinct values; missing stays
+    missing. Any number of levels will do: they are ranked and joined as a table."""
+    levels = df.select(col_of(column).alias("_level")).where(F.col("_level").isNotNull()).distinct()
+    ranked, _ = number_rows(levels, ["_level"], output)
+    out = df.drop(output).withColumn("_value", col_of(column)) if output != column else df.withColumnRenamed(column, "_value")
+    return out.join(ranked, F.col("_value") == F.col("_level"), "left").withColumn(output, F.col(output).cast("int")).drop("_value", "_level")

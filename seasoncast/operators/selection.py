@@ -10,10 +10,12 @@ errors are computed by Spark; only scores and parameters reach the driver.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,8 +29,8 @@ log = logging.getLogger(__name__)
 
 # Concurrent Spark ML fits submitted from the driver.
 FIT_THREADS = 6
-# Rows per partition of tree-ensemble training input.
-ROWS_PER_TREE_PARTITION = 500_000
+# Partitions of tree-ensemble training input; raise it with the number of training rows.
+TREE_PARTITIONS = 4
 
 
 class Predictor:
@@ -68,11 +70,15 @@ class LinearCandidate(Candidate):
     alpha: float = 0.0
 
     def fit_folds(self, train, features, label, fold, holdouts, refit=True):
-        return fit_linear_folds(train, features, label, self.method, self.alpha, fold, holdouts)
+        return fit_linear_folds(train, self._used(features), label, self.method, self.alpha, fold, holdouts)
+
+    def _used(self, features) -> list[str]:
+        """The mean needs no statistics of the features."""
+        return [] if self.method == "mean" else list(features)
 
     def fit_and_score(self, train, features, label, fold, holdouts, refit=True):
-        stats, shift = linear_stats(train, features, label, fold)
-        models = solve_fold_models(stats, shift, list(features), self.method, self.alpha, holdouts)
+        stats, shift = linear_stats(train, self._used(features), label, fold)
+        models = solve_fold_models(stats, shift, self._used(features), self.method, self.alpha, holdouts)
         return models, holdout_errors(stats, shift, models, holdouts)
 
 
@@ -163,6 +169,7 @@ class TreeCandidate(Candidate):
     kind: str = "forest"
     params: dict = field(default_factory=dict)
     seed: int = 0
+    partitions: int = TREE_PARTITIONS
 
     def _forest(self):
         p = {"numTrees": 25, "minInstancesPerNode": 6, "maxDepth": 30, "featureSubsetStrategy": "all"}
@@ -174,11 +181,9 @@ class TreeCandidate(Candidate):
         assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
         base = assembler.transform(train.select(*[col_of(c) for c in features], col_of(label),
                                                 *([col_of(fold)] if fold else [])))
-        # Tree learners run one job per level or iteration; fewer, fuller partitions cut the
-        # task count of each job without limiting large inputs.
-        rows = base.count()
-        base = base.repartition(max(1, min(base.rdd.getNumPartitions(), -(-rows // ROWS_PER_TREE_PARTITION))))
-        base = base.persist()
+        # Bagging draws per partition, so the partitions follow from the rows and not from their order.
+        base = base.repartition(self.partitions, F.xxhash64(*[col_of(c) for c in features], col_of(label)))
+        base = base.sortWithinPartitions(col_of(label), *[col_of(c) for c in features]).persist()
         jobs = ([ALL_ROWS] if refit else []) + list(holdouts)
 
         def fit_one(hold: int):
@@ -225,21 +230,23 @@ class CVResult:
 
     @property
     def score(self) -> float | None:
-        """Unweighted mean of the fold errors (folds without rows do not count)."""
+        """Unweighted mean of the fold errors (folds without rows do not count); None if not finite."""
         if self.error is not None or not self.fold_mse:
             return None
-        return sum(self.fold_mse.values()) / len(self.fold_mse)
+        mean = sum(self.fold_mse.values()) / len(self.fold_mse)
+        return mean if math.isfinite(mean) else None
 
 
 def cross_validate(candidate: Candidate, train: DataFrame, features: list[str], label: str,
                    fold: str, k: int, refit: bool = True) -> CVResult:
     """Fit without each of the ``k`` folds (and on all rows when ``refit``); score each fold.
-    A failed fit is recorded, not raised, so one failure does not end a search."""
+    A fit that fails numerically is recorded, so that it does not end a search; errors of Spark
+    or of the code are raised."""
     holdouts = list(range(k))
     try:
         models, errors = candidate.fit_and_score(train, features, label, fold, holdouts, refit)
         return CVResult(candidate.name, errors, models.get(ALL_ROWS))
-    except Exception as err:  # a failed candidate ranks last instead of ending the run
+    except (ArithmeticError, np.linalg.LinAlgError) as err:
         log.warning("candidate %s failed: %s", candidate.name, err)
         return CVResult(candidate.name, {}, None, str(err))
 

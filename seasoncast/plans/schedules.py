@@ -6,36 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasoncast.operators.setops import union_tables
+from seasoncast.session import cut_lineage
 from seasoncast.sources.tables import scan_event_range
 
 
-def team_schedules(pitches: DataFrame, season: int) -> dict[str, DataFrame]:
-    """One schedule per team for a calendar year: each game it played, home or away.
-
-    A schedule row is (team, game_pk, game_date, opponent, home). The team list is small
-    and bounded (one entry per club), so it is collected to build one frame per team.
-    """
-    games = (scan_event_range(pitches, f"{season}-01-01", f"{season}-12-31")
-             .select("game_pk", "game_date", "home_team", "away_team").distinct())
-    teams = sorted(r["team"] for r in games.select(F.col("home_team").alias("team"))
-                   .union(games.select(F.col("away_team").alias("team"))).distinct().collect())
-    out = {}
-    for team in teams:
-        home = games.where(F.col("home_team") == team).select(
-            F.lit(team).alias("team"), "game_pk", "game_date", F.col("away_team").alias("opponent"),
-            F.lit(True).alias("home"))
-        away = games.where(F.col("away_team") == team).select(
-            F.lit(team).alias("team"), "game_pk", "game_date", F.col("home_team").alias("opponent"),
-            F.lit(False).alias("home"))
-        out[team] = home.unionByName(away)
-    return out
+def team_schedule(games: DataFrame, side: str, other: str) -> DataFrame:
+    """The games of every team on one ``side``: (team, game_pk, game_date, opponent, home)."""
+    return games.where(F.col(side).isNotNull()).select(
+        F.col(side).alias("team"), "game_pk", "game_date", F.col(other).alias("opponent"),
+        F.lit(side == "home_team").alias("home"))
 
 
 def league_schedule(pitches: DataFrame, season: int) -> DataFrame:
-    """All team schedules stacked by column name, duplicates kept: every game appears once per
-    participating team."""
-    schedules = team_schedules(pitches, season)
-    if not schedules:
-        return pitches.select(F.lit(None).cast("string").alias("team"), "game_pk", "game_date",
-                              F.lit(None).cast("string").alias("opponent"), F.lit(None).cast("boolean").alias("home")).limit(0)
-    return union_tables(list(schedules.values()))
+    """Home and away schedules of a calendar year stacked by column name, duplicates kept: every
+    game appears once per participating team."""
+    games = cut_lineage(scan_event_range(pitches, f"{season}-01-01", f"{season}-12-31")
+                        .select("game_pk", "game_date", "home_team", "away_team").distinct())
+    return union_tables([team_schedule(games, "home_team", "away_team"),
+                         team_schedule(games, "away_team", "home_team")])

@@ -7,11 +7,12 @@ import os
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from seasoncast.operators.linear import ALL_ROWS
-from seasoncast.operators.neural import NetConfig, NetSpec, _forward, _init, _sgd_epoch, train_specs
-from seasoncast.operators.selection import LinearCandidate, TreeCandidate, boost, rules_expression, tree_rules
+from seasoncast.operators.neural import NetConfig, NetSpec, NetworkTrainer, _blocks, _forward, _init, _sgd_epoch, train_specs
+from seasoncast.operators.selection import CVResult, LinearCandidate, TreeCandidate, boost, pick_best, rules_expression, tree_rules
 from seasoncast.sources.landing import land, read_landed
 from seasoncast.streaming.landing import start_landing
 
@@ -133,3 +134,38 @@ def test_stream_landing_upserts_restarts_and_ignores_folder_partitions(spark):
         assert sorted(landed.columns) == sorted(struct.fieldNames() + ["season"])
         got = sorted((r["game_pk"], r["pitch_number"], r["pitch_type"], r["season"]) for r in landed.collect())
         assert got == [(1, 1, "FF", 2023), (1, 2, "CH", 2023), (2, 1, "SI", 2024)]
+
+
+def test_networks_do_not_depend_on_the_order_or_partitions_of_rows(spark):
+    train, _ = _planted(spark)
+    config = NetConfig(hidden=(8,), rate=0.01, batch=8, epochs=12)
+    weights = []
+    for rows in (train.coalesce(1), train.orderBy("a").repartition(7)):
+        trainer = NetworkTrainer(rows, ["a", "b", "c"], "label", None, shards=3, passes=5)
+        params, losses = trainer.train([NetSpec(0, ALL_ROWS, config)])[0]
+        assert len(losses) == 12
+        weights.append(np.concatenate([p.ravel() for p in params]))
+    assert np.allclose(*weights, rtol=1e-9, atol=1e-12)
+
+
+def test_network_blocks_keep_parts_apart_whatever_the_batches():
+    parts = np.repeat([0, 2, 3], [5, 1, 7])
+    columns = {"x": [[float(i), 0.0] for i in range(13)], "y": np.arange(13.0), "fold": np.zeros(13, int), "_part": parts}
+    table = pa.table(columns)
+    found = [[(part, y.tolist()) for part, _, y, _ in _blocks(table.to_batches(max_chunksize=size), 2, rows=3)]
+             for size in (2, 13)]
+    assert found[0] == found[1] == [(0, [0, 1, 2]), (0, [3, 4]), (2, [5]), (3, [6, 7, 8]), (3, [9, 10, 11]), (3, [12])]
+
+
+def test_a_constant_feature_never_reaches_the_network(spark):
+    rows = spark.createDataFrame([(93.7, float(i), float(i)) for i in range(48)], "same double, a double, label double")
+    _, deviation, n, level = NetworkTrainer(rows, ["same", "a"], "label", None).scaling(ALL_ROWS)
+    assert deviation[0] == np.inf and n == 48 and level == 23.5
+    assert np.isclose(deviation[1], np.std(np.arange(48)))
+
+
+def test_selection_takes_the_earliest_of_equal_scores_and_never_a_failure():
+    results = [CVResult("diverged", {0: float("nan")}, None), CVResult("a", {0: 2.0, 1: 4.0}, None),
+               CVResult("b", {0: 3.0}, None), CVResult("none", {}, None, "singular")]
+    assert [r.score for r in results] == [None, 3.0, 3.0, None]
+    assert pick_best(results) == 1
