@@ -70,18 +70,13 @@ class Recipe:
 
 RECIPES: dict[str, Recipe] = {r.name: r for r in [
     Recipe("conventional_batting", "batting_season", CleanSpec(
-        exclude=("name", "team", "season", "wrc_plus", "minus_wpa", "ev", "barrel_pct"),
-        exclude_suffixes=("_deprecated", "_pi", "_sc"), keys=("idfg",)),
+        exclude=("name", "team", "season", "wrc_plus", "minus_wpa", "pace_pi", "ev", "barrel_pct"), keys=("idfg",)),
         minimums=(("pa", 1),)),
     Recipe("conventional_pitching", "pitching_season", CleanSpec(
-        exclude=("name", "team", "season", "wpa_li"),
-        exclude_suffixes=("_deprecated", "_pi", "_sc", "_plus"), keys=("idfg",)),
+        exclude=("name", "team", "season", "wpa_li", "fa_pct_sc", "stuff_plus"), keys=("idfg",)),
         minimums=(("ip", 10),)),
     Recipe("pitch_events", "pitches", CleanSpec(
-        exclude=("player_name", "spin_dir", "spin_rate_deprecated", "break_angle_deprecated",
-                 "break_length_deprecated", "tfs_deprecated", "tfs_zulu_deprecated", "des", "game_type",
-                 "home_team", "away_team", "type", "hit_location", "game_year", "umpire", "hc_x", "hc_y",
-                 "sv_id"),
+        exclude=("player_name", "des", "home_team", "away_team", "game_year"),
         onehot=("pitch_type", "events", "description", "stand", "p_throws", "bb_type"),
         flags=("on_3b", "on_2b", "on_1b"), keys=("game_pk", "pitcher", "batter"),
         drop_levels={"pitch_type": UNSTABLE_PITCH_TYPES},
