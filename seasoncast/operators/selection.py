@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,6 +92,26 @@ class _MLPredictor(Predictor):
         return scored.withColumn(output, F.col("_pred") + F.lit(self.offset)).drop("_pred")
 
 
+@dataclass
+class EstimatorCandidate(Candidate):
+    """Any Spark ML regressor as a candidate; its feature, label and prediction columns are set here."""
+
+    estimator: Estimator
+
+    def fit_folds(self, train, features, label, fold, holdouts, refit=True):
+        assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
+        rows = assembler.transform(train.withColumn("_target", col_of(label).cast("double"))).persist()
+        chosen = self.estimator
+        learner = chosen.copy({chosen.featuresCol: "_features", chosen.labelCol: "_target", chosen.predictionCol: "_pred"})
+        fitted = {}
+        for hold in ([ALL_ROWS] if refit else []) + list(holdouts):
+            part = rows if hold == ALL_ROWS else rows.where(col_of(fold) != F.lit(hold))
+            if not part.isEmpty():
+                fitted[hold] = _MLPredictor(assembler, learner.fit(part))
+        rows.unpersist()
+        return fitted
+
+
 def tree_rules(model) -> tuple:
     """A fitted Spark ML regression tree read from its node structure (``rootNode``) as
     nested tuples: ``("leaf", prediction)`` or ``("split", feature index, test, left, right)``

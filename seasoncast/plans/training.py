@@ -9,12 +9,10 @@ by name; a column the test season lacks is 0.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasoncast.operators.aggregates import null_audit
 from seasoncast.operators.joins import suffix_clashes
 from seasoncast.plans.profiles import stored_matrix
 from seasoncast.session import store_root
@@ -100,26 +98,13 @@ def feature_columns(sets: DataFrame) -> list[str]:
     return [c for c in sets.columns if c not in NON_FEATURES]
 
 
-@dataclass
-class SetReport:
-    shapes: DataFrame
-    missing: DataFrame
-
-
-def check_shapes(sets: DataFrame, train_columns: list[str] | None = None,
-                 test_columns: list[str] | None = None) -> DataFrame:
-    """One row per split: rows, distinct keys, feature columns, label rows, and ``ok`` =
-    rows equal label rows, keys unique, and both splits have the same feature columns."""
+def check_shapes(sets: DataFrame) -> DataFrame:
+    """One row per split: rows, distinct keys, feature columns, label rows, and ``ok`` = every
+    row has a label and keys are unique. The splits share one table, hence their columns."""
     cols = feature_columns(sets)
-    same = (train_columns or cols) == (test_columns or cols)
     stats = sets.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("player_id").alias("keys"),
         F.count("label").alias("label_rows"))
     return stats.select(
         "split", "rows", "keys", F.lit(len(cols)).cast("int").alias("columns"), "label_rows",
-        ((F.col("rows") == F.col("label_rows")) & (F.col("keys") == F.col("rows")) & F.lit(same)).alias("ok"))
-
-
-def report_sets(sets: DataFrame) -> SetReport:
-    """Shape checks and missing-value counts per column for a pair of sets."""
-    return SetReport(check_shapes(sets), null_audit(sets))
+        ((F.col("rows") == F.col("label_rows")) & (F.col("keys") == F.col("rows"))).alias("ok"))

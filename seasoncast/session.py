@@ -26,6 +26,8 @@ def build_session(app_name: str = "seasoncast", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Spark removes a checkpoint's files once no table refers to it any more.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     settings.update(conf or {})
     for key, value in settings.items():
