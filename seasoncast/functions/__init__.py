@@ -6,7 +6,6 @@ from seasoncast.functions.columns import (
     is_missing,
     name_parts,
     residual,
-    to_feature_array,
 )
 
-__all__ = ["col_of", "epoch_nanos", "is_missing", "name_parts", "residual", "to_feature_array"]
+__all__ = ["col_of", "epoch_nanos", "is_missing", "name_parts", "residual"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,11 +28,6 @@ def is_missing(column: Column | str, data_type: T.DataType) -> Column:
     return c.isNull()
 
 
-def missing_of(df: DataFrame, name: str) -> Column:
-    """Missing-value test for column ``name`` of ``df``, chosen by its type."""
-    return is_missing(name, df.schema[name].dataType)
-
-
 def strip_spaces(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_SPACE, "")
 
@@ -67,8 +62,3 @@ def epoch_nanos(column: Column | str, data_type: T.DataType) -> Column:
 def residual(label: str = "label", prediction: str = "prediction") -> Column:
     """Signed error: actual minus predicted (negative when the forecast is too high)."""
     return col_of(label).cast("double") - col_of(prediction).cast("double")
-
-
-def to_feature_array(features: list[str]) -> Column:
-    """Pack feature columns into one ``array<float>`` column, the layout the network trainers read."""
-    return F.array(*[col_of(f).cast("float") for f in features])

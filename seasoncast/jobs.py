@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasoncast.functions.columns import col_of, epoch_nanos, name_parts, residual
+from seasoncast.functions.columns import epoch_nanos, name_parts, residual
 from seasoncast.operators import aggregates, binning, clustering, ordering
 from seasoncast.operators.cleaning import (
     learn_levels,
@@ -40,7 +40,7 @@ from seasoncast.operators.selection import (
 from seasoncast.plans import profiles, recipes, training
 from seasoncast.session import cut_lineage, store_root
 from seasoncast.sources.landing import land
-from seasoncast.sources.tables import day_window, read_table, scan_event_range, scan_qualified, season_window
+from seasoncast.sources.tables import day_window, read_table, scan_entity_events, scan_event_range, scan_qualified, season_window
 
 log = logging.getLogger(__name__)
 
@@ -191,7 +191,7 @@ def entity_events(spark: SparkSession, root: str, role: str = "pitcher", entity:
         if not top:
             return window.limit(0)
         entity = int(top[0][role])
-    return window.where(col_of(role) == F.lit(entity))
+    return scan_entity_events(read_table(spark, root, "pitches"), role, entity, start, end)
 
 
 def qualified_leaderboard(spark: SparkSession, root: str, season: int = DEFAULT_SEASON,

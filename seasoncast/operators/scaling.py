@@ -69,10 +69,6 @@ class Standardizer:
         scaled = {c: e for c, e in zip(self.columns, self.expressions())}
         return df.select(*[scaled.get(c, col_of(c)) for c in df.columns])
 
-    def arrays(self) -> tuple[np.ndarray, np.ndarray]:
-        return (np.array([self.means[c] for c in self.columns]),
-                np.array([self.scales[c] for c in self.columns]))
-
 
 def covariance(df: DataFrame, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray, int]:
     """Column means, population covariance and row count, from one distributed pass of

@@ -154,29 +154,26 @@ class _BoostedPredictor(Predictor):
         return df.withColumn(output, acc)
 
 
-def boost(rows: DataFrame, label: str, features: Sequence[str], trees: int = 100, depth: int = 3,
+def boost(rows: DataFrame, label: str, trees: int = 100, depth: int = 3,
           rate: float = 0.1, seed: int = 0, checkpoint_every: int = 10) -> tuple[float, list[tuple]]:
     """Least-squares gradient boosting from the training mean: each tree is a Spark ML
     regression tree fitted to the current residuals and added with weight ``rate``.
-    ``rows`` holds the assembled ``_features`` vector and the raw feature columns. The
-    running forecast is a column of the training rows, checkpointed every few trees.
+    ``rows`` holds the assembled ``_features`` vector. The running forecast is a column of the
+    training rows, checkpointed every few trees.
     Returns the training mean and the trees as :func:`tree_rules`."""
     start = rows.agg(F.avg(col_of(label).cast("double"))).first()[0]
     if start is None:
         raise ValueError("no training rows")
-    kept = [col_of(c) for c in features]
-    data = cut_lineage(rows.select(*kept, "_features", col_of(label).cast("double").alias("_y"),
-                                   F.lit(float(start)).alias("_f")))
+    data = cut_lineage(rows.select("_features", col_of(label).cast("double").alias("_y"), F.lit(float(start)).alias("_f")))
     fitted = []
     learner = DecisionTreeRegressor(featuresCol="_features", labelCol="_r", predictionCol="_p",
                                     maxDepth=depth, maxBins=128)
     for m in range(trees):
         current = data.withColumn("_r", F.col("_y") - F.col("_f"))
         tree = learner.setSeed(seed + m).fit(current)
-        rules = tree_rules(tree)
-        fitted.append(rules)
-        data = current.select(*kept, "_features", "_y",
-                              (F.col("_f") + F.lit(rate) * rules_expression(rules, features)).alias("_f"))
+        fitted.append(tree_rules(tree))
+        # The fitted tree itself scores the rows: its generated code is the same for every tree.
+        data = tree.transform(current).select("_features", "_y", (F.col("_f") + F.lit(rate) * F.col("_p")).alias("_f"))
         if (m + 1) % checkpoint_every == 0:
             data = cut_lineage(data)
     return float(start), fitted
@@ -216,7 +213,7 @@ class TreeCandidate(Candidate):
                 return hold, _MLPredictor(assembler, self._forest().fit(target))
             p = {"trees": 100, "depth": 3, "rate": 0.1}
             p.update(self.params)
-            start, trees = boost(part, label, features, p["trees"], p["depth"], p["rate"], self.seed)
+            start, trees = boost(part, label, p["trees"], p["depth"], p["rate"], self.seed)
             return hold, _BoostedPredictor(features, start, p["rate"], trees)
 
         with ThreadPoolExecutor(max_workers=min(FIT_THREADS, max(1, len(jobs)))) as pool:

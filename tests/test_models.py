@@ -95,7 +95,7 @@ def test_boosting_starts_from_the_mean_and_shrinks_each_tree(spark):
     from pyspark.ml.feature import VectorAssembler
     df = spark.createDataFrame([(float(i % 7), float(i % 7 > 3) * 3.0) for i in range(42)], "a double, y double")
     assembled = VectorAssembler(inputCols=["a"], outputCol="_features").transform(df)
-    start, trees = boost(assembled, "y", ["a"], trees=1, depth=1, rate=0.1)
+    start, trees = boost(assembled, "y", trees=1, depth=1, rate=0.1)
     assert abs(start - 18 / 42 * 3.0) < 1e-12
     # One depth-1 tree on the residuals: its leaves are the residual means of each side.
     leaves = sorted(t[1] for t in trees[0][3:])
