@@ -35,8 +35,7 @@ def target_likeness(spark: SparkSession, root: str) -> DataFrame:
     """Cross-entropy difference of every document between models of good-quality documents and of the rest."""
     good = _table(spark, root, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("target")).distinct()
     docs = _table(spark, root, "documents").select("doc_id", "text")
-    marked = docs.join(small_or_shuffled(good), "doc_id", "left")
-    return lm_scoring.score_documents(docs, lm_scoring.fit_models(marked))
+    return lm_scoring.score_documents(docs.join(small_or_shuffled(good), "doc_id", "left"))
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
