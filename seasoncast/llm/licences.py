@@ -60,6 +60,10 @@ OTHER_SENTENCES = [
 CUES = r"licen[cs]|copyright|permission|permitted|redistribut|warrant|spdx|creative commons|public domain|\bcc0\b|\bcc[ -]by\b|\b[al]?gpl|\bmpl\b"
 NONE = "none"
 WORDS = "regexp_extract_all(lower({}), '[\\\\p{{L}}]+|[0-9]+(?:[.][0-9]+)*', 0)"
+TEMPLATES = [t for family, names in NAMES.items() for t in names + NOTICES.get(family, [])]
+#: Each line with as many of the next words as the longest template has, up to a line without words.
+_GAP = r"[^\p{L}0-9\n]*+"
+WRAPPED = rf"(?dm)^(?=([^\n]*+(?:{_GAP}(?:\n{_GAP})?+[\p{{L}}0-9]++){{0,{max(len(t.split()) for t in TEMPLATES)}}}+[^\n]*+))"
 
 
 @dataclass
@@ -120,13 +124,21 @@ def _similarity(words: Column, family: Column) -> Column:
 def find_licences(docs: DataFrame, model: LicenceModel, min_similarity: float = 0.8) -> DataFrame:
     """Licence statements of documents, one row per paragraph that makes one.
 
-    Paragraphs end at line feeds. Returns ``doc_id``, ``paragraph_no`` (from 0), ``family``,
-    ``probability``, ``similarity`` to the closest template and the ``paragraph``. Null and
-    empty texts have none; a row without a doc_id keeps its null.
+    A paragraph is a line, or adjacent lines if a statement is wrapped over them. Returns
+    ``doc_id``, ``paragraph_no`` (its first line, from 0), ``family``, ``probability``,
+    ``similarity`` to the closest template and the ``paragraph``. A notice in very short lines
+    can give a row for several of them. Null and empty texts have none; a row without a doc_id
+    keeps its null.
     """
     cue = F.lit(f"(?i){CUES}")
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(F.regexp_like("text", cue))
-    paragraphs = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph_no", "paragraph")).where(F.regexp_like("paragraph", cue))
+    starts = texts.select("doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(WRAPPED), F.lit(1))).alias("paragraph_no", "lines")).where(F.regexp_like("lines", cue))
+    paragraphs = starts.select("doc_id", "paragraph_no", F.explode(F.array_distinct(F.array(F.substring_index("lines", "\n", 1), "lines"))).alias("paragraph")).where(
+        F.regexp_like("paragraph", cue))
     scored = _with_family(model.pipeline.transform(paragraphs), model.families).where(F.col("probability") >= model.threshold)
-    return scored.withColumn("similarity", _similarity(F.col("words"), F.col("family"))).where(
-        F.col("similarity") >= min_similarity).select("doc_id", "paragraph_no", "family", "probability", "similarity", "paragraph")
+    found = scored.withColumn("similarity", _similarity(F.col("words"), F.col("family"))).where(F.col("similarity") >= min_similarity)
+    # Several lines count only if neither the first nor the others hold as much of the template alone.
+    first, others = "substring_index(paragraph, '\\n', 1)", "substr(paragraph, instr(paragraph, '\\n') + 1)"
+    alone = F.greatest(*(_similarity(F.expr(WORDS.format(x)), F.col("family")) for x in (first, others)))
+    return found.where(~F.contains("paragraph", F.lit("\n")) | (alone < F.col("similarity"))).select(
+        "doc_id", "paragraph_no", "family", "probability", "similarity", "paragraph")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from seasoncast.llm.licences import find_licences, fit_licences
 
 #: Made up for the test.
@@ -29,3 +31,24 @@ def test_families_are_found_and_other_paragraphs_left(spark):
     found = find_licences(docs, model).collect()
     assert {(r.doc_id, r.paragraph_no, r.family) for r in found} == {(i, 1, f) for i, f in enumerate(STATED)} | {(None, 0, "mit")}
     assert find_licences(docs.limit(0), model).count() == 0
+
+
+#: Openings of the usual notices, wrapped as in source files.
+WRAPPED = {
+    "gpl-3.0": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "bsd": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+    "isc": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+}
+
+
+def test_wrapped_notices_are_found_once(spark):
+    rows = [(i, f"Some words before.\n\n{text}\n\nand after") for i, text in enumerate(WRAPPED.values())]
+    rows += [(10 + i, re.sub("^", " * ", text, flags=re.M)) for i, text in enumerate(WRAPPED.values())]
+    found = find_licences(spark.createDataFrame(rows, "doc_id long, text string"), fit_licences(spark)).collect()
+    assert sorted((r.doc_id, r.family) for r in found) == [(n + i, f) for n in (0, 10) for i, f in enumerate(WRAPPED)]
