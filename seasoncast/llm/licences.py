@@ -7,6 +7,7 @@ family counts only if the paragraph holds most words of one of that family's tem
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -56,8 +57,6 @@ OTHER_SENTENCES = [
     "He asked for permission to copy the source of the river.", "The warranty lasts two years.", "Redistribution of wealth was the general topic.",
     "Creative people have much in common.", "Licensed teachers only.", "The general public was admitted without a licence.",
 ]
-#: A paragraph without any of these words states no licence.
-CUES = r"licen[cs]|copyright|permission|permitted|redistribut|warrant|spdx|creative commons|public domain|\bcc0\b|\bcc[ -]by\b|\b[al]?gpl|\bmpl\b"
 NONE = "none"
 WORDS = "regexp_extract_all(lower({}), '[\\\\p{{L}}]+|[0-9]+(?:[.][0-9]+)*', 0)"
 TEMPLATES = [t for family, names in NAMES.items() for t in names + NOTICES.get(family, [])]
@@ -121,6 +120,18 @@ def _similarity(words: Column, family: Column) -> Column:
     return found
 
 
+def cue_words(min_similarity: float) -> str:
+    """Pattern that every text with at least this share of some template's words matches.
+
+    Such a text can lack a few of the template's words, so one more than these must include one it has.
+    """
+    cues = set()
+    for template in TEMPLATES:
+        words = sorted(set(re.findall(r"[a-z]+|[0-9]+(?:[.][0-9]+)*", template.lower())), key=lambda w: (w[0].isalpha(), len(w), w), reverse=True)
+        cues.update(words[:int((1 - min_similarity) * len(words) + 1e-9) + 1])
+    return "(?iu)" + "|".join(re.escape(w) if w[0].isdigit() else f"(?<![a-z]){w}(?![a-z])" for w in sorted(cues))
+
+
 def find_licences(docs: DataFrame, model: LicenceModel, min_similarity: float = 0.8) -> DataFrame:
     """Licence statements of documents, one row per paragraph that makes one.
 
@@ -130,7 +141,7 @@ def find_licences(docs: DataFrame, model: LicenceModel, min_similarity: float =
     can give a row for several of them. Null and empty texts have none; a row without a doc_id
     keeps its null.
     """
-    cue = F.lit(f"(?i){CUES}")
+    cue = F.lit(cue_words(min_similarity))
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(F.regexp_like("text", cue))
     starts = texts.select("doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(WRAPPED), F.lit(1))).alias("paragraph_no", "lines")).where(F.regexp_like("lines", cue))
     paragraphs = starts.select("doc_id", "paragraph_no", F.explode(F.array_distinct(F.array(F.substring_index("lines", "\n", 1), "lines"))).alias("paragraph")).where(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from seasoncast.llm.licences import find_licences, fit_licences
+from seasoncast.llm.licences import NAMES, NOTICES, STATEMENTS, cue_words, find_licences, fit_licences
 
 #: Made up for the test.
 STATED = {
@@ -52,3 +52,11 @@ def test_wrapped_notices_are_found_once(spark):
     rows += [(10 + i, re.sub("^", " * ", text, flags=re.M)) for i, text in enumerate(WRAPPED.values())]
     found = find_licences(spark.createDataFrame(rows, "doc_id long, text string"), fit_licences(spark)).collect()
     assert sorted((r.doc_id, r.family) for r in found) == [(n + i, f) for n in (0, 10) for i, f in enumerate(WRAPPED)]
+
+
+def test_every_statement_passes_the_word_filter(spark):
+    cue = cue_words(0.8)
+    texts = [s.format(n) for names in NAMES.values() for n in names for s in [*STATEMENTS, "Lizenziert unter {}."]]
+    assert all(re.search(cue, t) for t in texts + [t for notices in NOTICES.values() for t in notices])
+    docs = spark.createDataFrame([(1, "Released under the Apache-2.0."), (2, "Released under the BSD-3-Clause."), (3, "Lizenziert unter Apache-2.0.")], "doc_id long, text string")
+    assert {(r.doc_id, r.family) for r in find_licences(docs, fit_licences(spark)).collect()} == {(1, "apache-2.0"), (2, "bsd"), (3, "apache-2.0")}
