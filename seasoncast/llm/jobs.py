@@ -1,7 +1,7 @@
 """One function per job over a folder of landed tables: ``job(spark, root) -> DataFrame``.
 
 ``root`` holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic) and
-``benchmark`` (item_id, text) as Parquet.
+``benchmark`` (item_id, text) as Parquet, and ``pages`` (page_id, url, html).
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasoncast.llm import decontamination, exact_dedup, jaccard_join, licences, line_dedup, lm_scoring, mixing, packing, quality, toxicity
+from seasoncast.llm import decontamination, exact_dedup, jaccard_join, licences, line_dedup, lm_scoring, main_text, mixing, packing, quality, toxicity
 from seasoncast.llm.tables import held_out, small_or_shuffled
 
 #: Domains of the mix and the sources that make them up; other sources are "web".
@@ -93,3 +93,8 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def licence_statements(spark: SparkSession, root: str) -> DataFrame:
     """Licence statements of all documents."""
     return licences.find_licences(_table(spark, root, "documents"), licences.fit_licences(spark))
+
+
+def main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every web page as plain text, with its length in code points."""
+    return main_text.extract_main_text(_table(spark, root, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))

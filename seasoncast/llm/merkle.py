@@ -53,9 +53,9 @@ def merkle_manifest(docs: DataFrame, columns: Sequence[str] = ("doc_id", "source
     row = F.struct(F.col(key).alias("key"), F.struct(F.lit(0).alias("none"), *carry).alias("carried"))
     leaves = docs.select(group.alias("tree"), leaf_hash([F.col(c) for c in columns]).alias("hash"), row.alias("row"))
     blocks = _roll_up(_numbered(leaves, [F.col("row.key"), F.col("hash")]), fanout)
-    trees = blocks[-1].select(F.lit(0).alias("tree"), F.col("node.hash").alias("hash"), F.col("tree").alias("row"))
+    trees = blocks[-1][0].select(F.lit(0).alias("tree"), F.col("node.hash").alias("hash"), F.col("tree").alias("row"))
     top = _roll_up(_numbered(trees, [F.col("row")]), fanout)
-    root = top[-1].select("tree", "at", F.col("node.hash").alias("root"), F.expr("CAST(NULL AS STRING)").alias("subroot"), _no_steps().alias("proof"))
+    root = top[-1][0].select("tree", "at", F.col("node.hash").alias("root"), F.expr("CAST(NULL AS STRING)").alias("subroot"), _no_steps().alias("proof"))
     proven = _proofs(top, root, fanout).select(F.col("row").alias("tree"), F.lit(0).cast("long").alias("at"), "root", F.col("hash").alias("subroot"), "proof")
     return _proofs(blocks, proven, fanout).select(
         F.col("row.key").alias(key), *(F.col("row.carried")[c].alias(c) for c in carry), F.col("hash").alias("leaf"), "subroot", "root", "proof")
@@ -82,31 +82,35 @@ def _numbered(nodes: DataFrame, order: list[Column]) -> DataFrame:
             .select("tree", (F.col("serial") - F.col("first") + F.col("start")).alias("at"), "of", "hash", "row"))
 
 
-def _digits(fanout: int) -> int:
-    """Digits of a position within a block."""
+def _digits(fanout: int, rows: int) -> int:
+    """Digits of a position within a block, for trees of up to ``rows`` nodes."""
     digits = 1
-    while fanout ** (digits + 1) <= BLOCK_ROWS:
+    while fanout ** digits < rows and fanout ** (digits + 1) <= BLOCK_ROWS:
         digits += 1
     return digits
 
 
-def _roll_up(nodes: DataFrame, fanout: int) -> list[DataFrame]:
-    """Tables of blocks, the first over ``nodes``, each next over the roots of the one before, until each tree is one block."""
+def _roll_up(nodes: DataFrame, fanout: int) -> list[tuple[DataFrame, int]]:
+    """Tables of blocks with their number of digits: the first over ``nodes``, each next over the
+    roots of the one before, until each tree is one block."""
     tables = []
     while True:
-        tables.append(cut_lineage(_blocks(nodes, fanout)))
-        if tables[-1].where("of > 1").isEmpty():
+        most = nodes.agg(F.max("of")).first()[0] or 0
+        if tables and most <= 1:
             return tables
-        nodes = tables[-1].select("tree", "at", "of", F.col("node.hash").alias("hash"), F.struct("tree", "at").alias("row"))
+        digits = _digits(fanout, most)
+        blocks = cut_lineage(_blocks(nodes, fanout, digits))
+        tables.append((blocks, digits))
+        nodes = blocks.select("tree", "at", "of", F.col("node.hash").alias("hash"), F.struct("tree", "at").alias("row"))
 
 
-def _blocks(nodes: DataFrame, fanout: int) -> DataFrame:
+def _blocks(nodes: DataFrame, fanout: int, count: int) -> DataFrame:
     """Group the digits of ``at`` away, the lowest first, so that each block becomes one nested ``node``.
 
     All groupings keep the block, so the rows move only once.
     """
-    digits = [f"digit{i}" for i in range(_digits(fanout))]
-    size = fanout ** len(digits)
+    digits = [f"digit{i}" for i in range(count)]
+    size = fanout ** count
     grouped = nodes.select(
         "tree", F.expr(f"`at` DIV {size}").alias("block"), "of",
         *((F.expr(f"`at` DIV {fanout ** i}") % fanout).cast("int").alias(d) for i, d in enumerate(digits)),
@@ -125,15 +129,15 @@ def _several(width: int) -> Column:
     return F.col("of") > width
 
 
-def _proofs(tables: list[DataFrame], above: DataFrame, fanout: int) -> DataFrame:
+def _proofs(tables: list[tuple[DataFrame, int]], above: DataFrame, fanout: int) -> DataFrame:
     """Take the blocks apart from the last table to the first; ``above`` has the proof of each tree's root.
 
     Blocks find the proof of their own root by one join, with a row for each block; the nodes of a
     block get theirs from the nested struct.
     """
-    for i, blocks in enumerate(reversed(tables)):
+    for i, (blocks, digits) in enumerate(reversed(tables)):
         rows = blocks.drop("of").withColumnRenamed("nodes", "of").join(above, ["tree", "at"])
-        for digit in reversed(range(_digits(fanout))):
+        for digit in reversed(range(digits)):
             hashes = F.col("node.children.node.hash")
             rows = rows.withColumn("child", F.explode(F.transform("node.children", lambda child, at: F.struct(
                 child["node"].alias("node"),

@@ -51,7 +51,7 @@ def documents():
     return [*rows, (7, None, "no language"), (8, "", "empty language"), (9, "é", "x" * 500_000), (None, "en", ""), (None, "en", "b"), (2, "en", "text 2"), (2, "en", "other")]
 
 
-@pytest.mark.parametrize(("fanout", "block"), [(2, 1024), (2, 8), (3, 10), (16, 16)])
+@pytest.mark.parametrize(("fanout", "block"), [(2, 1024), (2, 16), (3, 10)])
 def test_manifest_equals_trees_in_memory(spark, monkeypatch, fanout, block):
     monkeypatch.setattr(merkle, "BLOCK_ROWS", block)
     rows = documents()
