@@ -21,7 +21,8 @@ KEY = ["h1", "h2"]
 
 def line_key(line: Column) -> Column:
     """The line without white space at its ends, A-Z in lower case."""
-    return lower_ascii(F.regexp_replace(line, rf"^{SPACES}|{SPACES}$", ""))
+    # Not "$", which also matches before a final U+0085, U+2028 or U+2029.
+    return lower_ascii(F.regexp_replace(line, rf"^{SPACES}|{SPACES}\z", ""))
 
 
 def line_hashes(docs: DataFrame, min_length: int) -> DataFrame:
