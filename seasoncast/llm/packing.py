@@ -37,14 +37,26 @@ class Encoder:
     """
 
     _spaces = re.compile(r"\s (?:\s|$)")
+    #: Runs of white space, as the tokenizer's pattern understands it, that are too long for its look-ahead.
+    _long_runs = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
     def __init__(self, ranks: bytes):
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+        self.single_piece = tiktoken.Encoding("piece", pat_str="(?s).+", mergeable_ranks=table, special_tokens={})
         self.end = len(table)
         self.known: dict[str, list[int]] = {}
 
     def encode(self, text: str) -> np.ndarray:
+        parts, done = [], 0
+        for run in self._long_runs.finditer(text):
+            # The run is one piece, but for its last character if something follows.
+            stop = run.end() - (run.end() < len(text))
+            parts += [self._encode_part(text[done:run.start()]), np.array(self.single_piece.encode_ordinary(text[run.start():stop]), np.int32)]
+            done = stop
+        return np.concatenate([*parts, self._encode_part(text[done:])])
+
+    def _encode_part(self, text: str) -> np.ndarray:
         if self._spaces.search(text):
             return np.array(self.encoding.encode_ordinary(text), np.int32)
         first, *words = text.split(" ")

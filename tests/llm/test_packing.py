@@ -25,6 +25,14 @@ def test_words_encode_like_whole_texts(encoder):
         assert encoder.encode(text).tolist() == encoder.encoding.encode_ordinary(text), repr(text)
 
 
+def test_very_long_texts(encoder):
+    for text in (" " * 2_000_000, "\n" * 2_000_000, "x" * 2_000_000, "a" + " \n" * 400_000 + "b c", "\t" * 3000 + " word" + "\u3000" * 1500 + "\x1c."):
+        assert encoder.encoding.decode(encoder.encode(text).tolist()) == text
+    for run in (" ", "\n", "\r\n", " \xa0"):
+        for text in ("a b" + run * 1000 + "c d", run * 1200, run * 999 + "\n.", "x  " + run * 1001 + " y"):
+            assert encoder.encode(text).tolist() == encoder.encoding.encode_ordinary(text)
+
+
 def test_pack_takes_the_tightest_row():
     rng = random.Random(2)
     lengths = [rng.randrange(1, 101) for _ in range(500)]
