@@ -8,7 +8,10 @@ family counts only if the paragraph holds most words of one of that family's tem
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -60,6 +63,8 @@ OTHER_SENTENCES = [
 NONE = "none"
 WORDS = "regexp_extract_all(lower({}), '[\\\\p{{L}}]+|[0-9]+(?:[.][0-9]+)*', 0)"
 TEMPLATES = [t for family, names in NAMES.items() for t in names + NOTICES.get(family, [])]
+#: Template words that everyday texts use too, in one language or another.
+EVERYDAY = {"a", "and", "any", "are", "by", "for", "general", "in", "is", "mit", "nd", "of", "or", "person", "public", "sa", "source", "this", "to", "use", "v", "version", "with", "without"}
 #: Each line with as many of the next words as the longest template has, up to a line without words.
 _GAP = r"[^\p{L}0-9\n]*+"
 WRAPPED = rf"(?dm)^(?=([^\n]*+(?:{_GAP}(?:\n{_GAP})?+[\p{{L}}0-9]++){{0,{max(len(t.split()) for t in TEMPLATES)}}}+[^\n]*+))"
@@ -87,13 +92,15 @@ def fit_licences(spark: SparkSession) -> LicenceModel:
     def table(examples: list[tuple[str, str]]) -> DataFrame:
         return spark.createDataFrame([(float(families.index(f)), t) for f, t in examples], "label double, paragraph string").coalesce(1)
 
+    examples = table(rows).cache()
     pipeline = Pipeline(stages=[
         SQLTransformer(statement=f"SELECT *, {WORDS.format('paragraph')} AS words FROM __THIS__"),
         NGram(n=2, inputCol="words", outputCol="pairs"),
         SQLTransformer(statement="SELECT *, concat(words, pairs) AS grams FROM __THIS__"),
         HashingTF(inputCol="grams", outputCol="features", numFeatures=1 << 13, binary=True),
         LogisticRegression(family="multinomial", elasticNetParam=0.5, regParam=2e-4, maxIter=60),
-    ]).fit(table(rows).cache())
+    ]).fit(examples)
+    examples.unpersist()
     scored = _with_family(pipeline.transform(table(_examples([s for s in STATEMENTS if s not in fitted]))), families)
     # The threshold halfway between the unknown sentences and the bulk of the right answers.
     right = F.col("family") == F.element_at(F.array(*map(F.lit, families)), F.col("label").cast("int") + 1)
@@ -120,16 +127,24 @@ def _similarity(words: Column, family: Column) -> Column:
     return found
 
 
-def cue_words(min_similarity: float) -> str:
-    """Pattern that every text with at least this share of some template's words matches.
+def cue_words(min_similarity: float) -> list[str]:
+    """Words of which every text with at least this share of some template's words has one.
 
-    Such a text can lack a few of the template's words, so one more than these must include one it has.
+    Such a text can lack a few of the template's words, so one more than these must include one it
+    has. Words that many templates share come first, words of everyday language last.
     """
+    words = [set(re.findall(r"[a-z]+|[0-9]+(?:[.][0-9]+)*", template.lower())) for template in TEMPLATES]
+    shared = Counter(w for template in words for w in template)
     cues = set()
-    for template in TEMPLATES:
-        words = sorted(set(re.findall(r"[a-z]+|[0-9]+(?:[.][0-9]+)*", template.lower())), key=lambda w: (w[0].isalpha(), len(w), w), reverse=True)
-        cues.update(words[:int((1 - min_similarity) * len(words) + 1e-9) + 1])
-    return "(?iu)" + "|".join(re.escape(w) if w[0].isdigit() else f"(?<![a-z]){w}(?![a-z])" for w in sorted(cues))
+    for template in words:
+        order = sorted(template, key=lambda w: (w[0].isdigit() or w in EVERYDAY, -shared[w], w))
+        cues.update(order[:int((1 - min_similarity) * len(order) + 1e-9) + 1])
+    return sorted(cues)
+
+
+def _has_word(text: str, cues: list[str]) -> Column:
+    """Whether a text of moderate length has one of the words whole."""
+    return F.regexp_like(text, F.lit("(?iu)" + "|".join(f"(?<![a-z]){re.escape(w)}(?![a-z])" if w else "" for w in cues)))
 
 
 def find_licences(docs: DataFrame, model: LicenceModel, min_similarity: float = 0.8) -> DataFrame:
@@ -141,11 +156,13 @@ def find_licences(docs: DataFrame, model: LicenceModel, min_similarity: float =
     can give a row for several of them. Null and empty texts have none; a row without a doc_id
     keeps its null.
     """
-    cue = F.lit(cue_words(min_similarity))
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(F.regexp_like("text", cue))
-    starts = texts.select("doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(WRAPPED), F.lit(1))).alias("paragraph_no", "lines")).where(F.regexp_like("lines", cue))
+    cues = cue_words(min_similarity)
+    # Most texts have no such word, not even within another: looking for bytes settles them quickly.
+    possible = F.exists(F.array(F.lower("text")), lambda low: reduce(or_, (F.contains(low, F.lit(w)) for w in cues)))
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(possible)
+    starts = texts.select("doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(WRAPPED), F.lit(1))).alias("paragraph_no", "lines")).where(_has_word("lines", cues))
     paragraphs = starts.select("doc_id", "paragraph_no", F.explode(F.array_distinct(F.array(F.substring_index("lines", "\n", 1), "lines"))).alias("paragraph")).where(
-        F.regexp_like("paragraph", cue))
+        _has_word("paragraph", cues))
     scored = _with_family(model.pipeline.transform(paragraphs), model.families).where(F.col("probability") >= model.threshold)
     found = scored.withColumn("similarity", _similarity(F.col("words"), F.col("family"))).where(F.col("similarity") >= min_similarity)
     # Several lines count only if neither the first nor the others hold as much of the template alone.

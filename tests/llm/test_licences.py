@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import re
 
+from seasoncast.llm import licences
 from seasoncast.llm.licences import NAMES, NOTICES, STATEMENTS, cue_words, find_licences, fit_licences
 
 #: Made up for the test.
@@ -55,8 +57,20 @@ def test_wrapped_notices_are_found_once(spark):
 
 
 def test_every_statement_passes_the_word_filter(spark):
-    cue = cue_words(0.8)
+    cue = "(?i)" + "|".join(cue_words(0.8))
     texts = [s.format(n) for names in NAMES.values() for n in names for s in [*STATEMENTS, "Lizenziert unter {}."]]
     assert all(re.search(cue, t) for t in texts + [t for notices in NOTICES.values() for t in notices])
     docs = spark.createDataFrame([(1, "Released under the Apache-2.0."), (2, "Released under the BSD-3-Clause."), (3, "Lizenziert unter Apache-2.0.")], "doc_id long, text string")
     assert {(r.doc_id, r.family) for r in find_licences(docs, fit_licences(spark)).collect()} == {(1, "apache-2.0"), (2, "bsd"), (3, "apache-2.0")}
+
+
+def test_word_filter_changes_no_result(spark, monkeypatch):
+    draw = random.Random(4)
+    words = sorted({w for t in licences.TEMPLATES for w in t.split()})
+    pool = [*STATED.values(), *NOT_STATED, *WRAPPED.values(), "mit", "nd", "In this version, the general public", ""]
+    rows = [(i, "\n".join(draw.choice([draw.choice(pool), " ".join(draw.choices(words, k=6))]) for _ in range(6))) for i in range(60)]
+    rows += [rows[0], rows[0], (99, "plain words " * 200_000 + STATED["cc-by"])]
+    docs, model = spark.createDataFrame(rows, "doc_id long, text string"), fit_licences(spark)
+    found = sorted(map(tuple, find_licences(docs, model).collect()))
+    monkeypatch.setattr(licences, "cue_words", lambda _: [""])
+    assert found and found == sorted(map(tuple, find_licences(docs, model).collect()))
