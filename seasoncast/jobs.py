@@ -199,6 +199,13 @@ def qualified_leaderboard(spark: SparkSession, root: str, season: int = DEFAULT_
     return scan_qualified(read_table(spark, root, "batting_season"), season, minimums)
 
 
+def slice_rows(spark: SparkSession, root: str, slices=((0, 5), (115, 1)), season: int = 2024) -> DataFrame:
+    """A season's active players at given places of the register's order, from 0."""
+    players = active_players(spark, root, season)
+    found = ordering.slice_rows(players, ["reg_order", "key_person"], slices)
+    return found.select("position", *players.columns)
+
+
 def active_players(spark: SparkSession, root: str, season: int = DEFAULT_SEASON) -> DataFrame:
     """Register persons whose first-to-last playing span contains ``season``."""
     reg = read_table(spark, root, "player_register")
@@ -328,17 +335,25 @@ class ForecastData:
 
     def __init__(self, spark: SparkSession, root: str, feature_set: str = "both", folds: int = 5):
         sets = training.stored_sets(spark, root, feature_set)
-        self.spark = spark
-        self.features = training.feature_columns(sets)
-        self.train = sets.where(F.col("split") == "train").drop("split")
+        train = sets.where(F.col("split") == "train").drop("split")
+        self.set_rows(train, training.feature_columns(sets), folds)
         self.test = sets.where(F.col("split") == "test").drop("split")
-        self.folds = folds
+
+    def set_rows(self, train: DataFrame, features: list[str], folds: int, order: tuple[str, ...] = ("player_id", "label")) -> None:
+        self.train, self.features, self.folds, self.order = train, features, folds, order
         self._train_folds = None
 
+    @classmethod
+    def of(cls, train: DataFrame, features: list[str], folds: int = 5, order: tuple[str, ...] = ("player_id", "label")) -> ForecastData:
+        """Training rows given as a table, without test rows."""
+        data = cls.__new__(cls)
+        data.set_rows(train, features, folds, order)
+        return data
+
     @property
     def train_folds(self) -> DataFrame:
         if self._train_folds is None:
-            self._train_folds = cut_lineage(ordering.assign_folds(self.train, ["player_id", "label"], self.folds))
+            self._train_folds = cut_lineage(ordering.assign_folds(self.train, list(self.order), self.folds))
         return self._train_folds
 
 
@@ -438,6 +453,14 @@ def _select(data: ForecastData, candidates=None) -> tuple[list[CVResult], int |
     return results, best
 
 
+def select_candidate(data: ForecastData, candidates=None) -> CVResult:
+    """The candidate with the lowest cross-validated error, fitted on all training rows."""
+    results, best = _select(data, candidates)
+    if best is None:
+        raise RuntimeError("no candidate could be fitted")
+    return results[best]
+
+
 def select_model(spark: SparkSession, root: str, feature_set: str = "both", folds: int = 5) -> DataFrame:
     """Cross-validated score of each candidate; the lowest wins (earliest on a tie) and is refitted."""
     data = ForecastData(spark, root, feature_set, folds)
@@ -448,13 +471,11 @@ def select_model(spark: SparkSession, root: str, feature_set: str = "both", fold
 def evaluate_next_season(spark: SparkSession, root: str, feature_set: str = "both", folds: int = 5) -> DataFrame:
     """Select on 2022->2023, forecast 2023->2024; test MSE and extreme errors are logged."""
     data = ForecastData(spark, root, feature_set, folds)
-    results, best = _select(data)
-    if best is None:
-        raise RuntimeError("no candidate could be fitted")
-    scored = cut_lineage(_score(data, results[best].model).withColumn("error", residual()))
+    chosen = select_candidate(data)
+    scored = cut_lineage(_score(data, chosen.model).withColumn("error", residual()))
     mse_row = aggregates.mse(scored).first()
     log.info("evaluate_next_season: %s chosen, test mse %s over %s rows",
-             results[best].candidate, mse_row["mse"], mse_row["rows"])
+             chosen.candidate, mse_row["mse"], mse_row["rows"])
     report = residual_report(spark, root, scored=scored)
     for kind, order in (("over", F.col("error").asc()), ("under", F.col("error").desc())):
         for row in report.orderBy(order, "player_id").limit(5).collect():

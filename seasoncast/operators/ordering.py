@@ -35,28 +35,33 @@ def head_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str | Co
             .where(F.col(rank_column) <= F.lit(n)))
 
 
+def _ranged(df: DataFrame, order: Sequence[str | Column], rows_per_range: int) -> tuple[DataFrame, list[tuple[int, int, int]]]:
+    """Rows dealt into ranges of the order (column ``_range``), and (range, rows before it, its rows) for each."""
+    ranges = max(1, -(-df.count() // rows_per_range))
+    bucketed = cut_lineage(df.repartitionByRange(ranges, *_order_cols(order)).withColumn("_range", F.spark_partition_id()))
+    offsets, running = [], 0
+    for rng, count in sorted((r["_range"], r["count"]) for r in bucketed.groupBy("_range").count().collect()):
+        offsets.append((rng, running, count))
+        running += count
+    return bucketed, offsets
+
+
+def _positions(bucketed: DataFrame, offsets: list[tuple[int, int, int]], order: Sequence[str | Column], position: str) -> DataFrame:
+    offset_table = bucketed.sparkSession.createDataFrame([o[:2] for o in offsets], "_range int, _offset long")
+    w = Window.partitionBy("_range").orderBy(*_order_cols(order))
+    return (bucketed.join(F.broadcast(offset_table), "_range")  # one row per range: bounded
+            .withColumn(position, F.col("_offset") + F.row_number().over(w) - 1)
+            .drop("_range", "_offset"))
+
+
 def number_rows(df: DataFrame, order: Sequence[str | Column], position: str = "position",
                 rows_per_range: int = ROWS_PER_RANGE) -> tuple[DataFrame, int]:
     """Add the 0-based global position of each row in ``order``; also return the row count.
 
     Ties in ``order`` are numbered in an arbitrary but fixed way.
     """
-    total = df.count()
-    ranges = max(1, -(-total // rows_per_range))
-    ordered = _order_cols(order)
-    bucketed = cut_lineage(df.repartitionByRange(ranges, *ordered)
-                           .withColumn("_range", F.spark_partition_id()))
-    counts = sorted((r["_range"], r["count"]) for r in bucketed.groupBy("_range").count().collect())
-    offsets, running = [], 0
-    for rng, cnt in counts:
-        offsets.append((rng, running))
-        running += cnt
-    offset_table = df.sparkSession.createDataFrame(offsets, "_range int, _offset long")
-    w = Window.partitionBy("_range").orderBy(*ordered)
-    numbered = (bucketed.join(F.broadcast(offset_table), "_range")  # one row per range: bounded
-                .withColumn(position, F.col("_offset") + F.row_number().over(w) - 1)
-                .drop("_range", "_offset"))
-    return numbered, total
+    bucketed, offsets = _ranged(df, order, rows_per_range)
+    return _positions(bucketed, offsets, order, position), sum(count for _, _, count in offsets)
 
 
 def fold_of(position: Column, n: int, k: int) -> Column:
@@ -94,9 +99,23 @@ def extremes(df: DataFrame, value: str, key: str, k: int = 5,
     return low.unionByName(high)
 
 
-def slice_rows(df: DataFrame, order: Sequence[str | Column], start: int = 0, n: int = 5) -> DataFrame:
-    """Rows ``start`` .. ``start + n - 1`` in ``order``."""
-    return df.orderBy(*_order_cols(order)).offset(start).limit(n)
+def slice_rows(df: DataFrame, order: Sequence[str | Column], slices: Sequence[tuple[int, int]] = ((0, 5),),
+               position: str = "position", rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Rows at the positions (from 0) that ``slices``, pairs of offset and length, cover in ``order``.
+
+    Adds ``position``. A position that several slices cover gives one row, one past the end none.
+    Only the ranges of the order that a slice touches are sorted.
+    """
+    if any(start < 0 or length < 0 for start, length in slices):
+        raise ValueError("offsets and lengths must not be negative")
+    bucketed, offsets = _ranged(df, order, rows_per_range)
+    touched = [(rng, before, count) for rng, before, count in offsets
+               if any(start < before + count and start + length > before for start, length in slices)]
+    numbered = _positions(bucketed.where(F.col("_range").isin([rng for rng, _, _ in touched])), touched, order, position)
+    covered = F.lit(False)
+    for start, length in slices:
+        covered = covered | ((F.col(position) >= start) & (F.col(position) < start + length))
+    return numbered.where(covered)
 
 
 def rank_levels(df: DataFrame, column: str, output: str) -> DataFrame:

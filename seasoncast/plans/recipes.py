@@ -94,7 +94,7 @@ RECIPES: dict[str, Recipe] = {r.name: r for r in [
         exclude=(NAME_COLUMN, "year", "outs_above_average"), keys=("resp_fielder_id",)),
         period="year", renames={"resp_fielder_id": "player_id"}),
     Recipe("catcher_throwing_features", "catcher_throwing", CleanSpec(
-        exclude=("player_name", "team_name", "season"), keys=("player_id",)), stored=False),
+        exclude=("season",), keys=("player_id",)), stored=False),
     Recipe("catcher_framing_features", "catcher_framing", CleanSpec(
         exclude=("player_name", "year"), keys=("player_id",)),
         period="year", prepare=_frame_id_to_long),

@@ -1,8 +1,10 @@
--- Catcher throwing of 2023, cleaned, name columns left out.
+-- Catcher throwing of 2023, cleaned; the names take part in pruning and are then left out.
 WITH t0 AS (SELECT * FROM catcher_throwing WHERE season = 2023),
 n AS (SELECT count(*) AS n FROM catcher_throwing WHERE season = 2023),
 t1 AS (SELECT * FROM t0 WHERE NOT ("player_id" IS NULL) OR NOT ((SELECT count(*) FROM t0 WHERE ("player_id" IS NULL)) / (SELECT n FROM n) <= 0.01)),
-t2 AS (SELECT * FROM t1 WHERE NOT ("start_year" IS NULL) OR NOT ((SELECT count(*) FROM t1 WHERE ("start_year" IS NULL)) / (SELECT n FROM n) <= 0.01)),
+t1_player AS (SELECT * FROM t1 WHERE NOT ("player_name" IS NULL) OR NOT ((SELECT count(*) FROM t1 WHERE ("player_name" IS NULL)) / (SELECT n FROM n) <= 0.01)),
+t1_team AS (SELECT * FROM t1_player WHERE NOT ("team_name" IS NULL) OR NOT ((SELECT count(*) FROM t1_player WHERE ("team_name" IS NULL)) / (SELECT n FROM n) <= 0.01)),
+t2 AS (SELECT * FROM t1_team WHERE NOT ("start_year" IS NULL) OR NOT ((SELECT count(*) FROM t1_team WHERE ("start_year" IS NULL)) / (SELECT n FROM n) <= 0.01)),
 t3 AS (SELECT * FROM t2 WHERE NOT ("end_year" IS NULL) OR NOT ((SELECT count(*) FROM t2 WHERE ("end_year" IS NULL)) / (SELECT n FROM n) <= 0.01)),
 t4 AS (SELECT * FROM t3 WHERE NOT ("sb_attempts" IS NULL) OR NOT ((SELECT count(*) FROM t3 WHERE ("sb_attempts" IS NULL)) / (SELECT n FROM n) <= 0.01)),
 t5 AS (SELECT * FROM t4 WHERE NOT ("catcher_stealing_runs" IS NULL OR isnan("catcher_stealing_runs")) OR NOT ((SELECT count(*) FROM t4 WHERE ("catcher_stealing_runs" IS NULL OR isnan("catcher_stealing_runs"))) / (SELECT n FROM n) <= 0.01)),

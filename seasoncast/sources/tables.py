@@ -78,13 +78,17 @@ def scan_qualified(df: DataFrame, season: int | None = None,
     return out
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Headed CSV with quoted fields; a byte-order mark is skipped. Types are inferred only
-    when no schema is given."""
-    reader = spark.read.option("header", True).option("quote", '"').option("escape", '"')
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+def scan_csv(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None) -> DataFrame:
+    """Headed CSV files with quoted fields, which may hold commas, doubled quotes and line breaks.
+
+    A byte-order mark is skipped. Types are inferred only when no schema is given; with one, a
+    file whose header names other columns is an error. A file with quoted line breaks can't be
+    divided, so each file is read by one task.
+    """
+    reader = spark.read.options(header=True, multiLine=True, quote='"', escape='"', encoding="UTF-8")
+    reader = reader.schema(schema).option("enforceSchema", False) if schema is not None else reader.option("inferSchema", True)
     df = reader.csv(path)
     first = df.columns[0] if df.columns else None
-    if first and first.startswith("﻿"):
-        df = df.withColumnRenamed(first, first.lstrip("﻿"))
+    if first and first.startswith("\ufeff"):
+        df = df.withColumnRenamed(first, first.lstrip("\ufeff"))
     return df

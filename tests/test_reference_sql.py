@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from seasoncast import jobs
+from seasoncast import insights, jobs
 from seasoncast.reference_sql import reference_sql
 from tests.conftest import data_dir
 from tests.compare import duckdb_over, same_rows
@@ -17,6 +17,6 @@ SQL = reference_sql()
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_reference_sql(spark, name, scale):
     folder = data_dir(scale)
-    job = JOB_OF.get(name) or getattr(jobs, name)
+    job = JOB_OF.get(name) or getattr(jobs, name, None) or getattr(insights, name)
     ok, detail = same_rows(job(spark, folder), duckdb_over(folder), SQL[name])
     assert ok, detail

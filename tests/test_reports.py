@@ -36,7 +36,7 @@ def test_ranks_and_slices_follow_the_order(spark):
     rows = spark.createDataFrame([(7, 0.5), (3, -1.0), (5, 0.5)], "player_id long, error double")
     ranked = ordering.rank_rows(rows, ["error", "player_id"]).orderBy("rank")
     assert [(r["rank"], r["player_id"]) for r in ranked.collect()] == [(1, 3), (2, 5), (3, 7)]
-    assert _tuples(ordering.slice_rows(rows, ["error", "player_id"], 1, 1)) == [(5, 0.5)]
+    assert _tuples(ordering.slice_rows(rows, ["error", "player_id"], [(1, 1)])) == [(5, 0.5, 1)]
 
 
 def test_extremes_break_ties_by_key_and_may_overlap(spark):
