@@ -22,6 +22,7 @@ from seasoncast.operators.cleaning import (
     presence_flag,
     prune_sparse_nulls as prune_rows,
 )
+from seasoncast.operators.grids import BoostingGrid, ForestGrid, Grid, LassoGrid
 from seasoncast.operators.joins import attach_names as attach_register_names
 from seasoncast.operators.joins import crosswalk_ids as crosswalk
 from seasoncast.operators.joins import resolve_names as resolve
@@ -32,7 +33,8 @@ from seasoncast.operators.scaling import Standardizer, min_max_scale as scale_mi
 from seasoncast.operators.selection import (
     CVResult,
     LinearCandidate,
-    TreeCandidate,
+    BoostingCandidate,
+    ForestCandidate,
     cross_validate_all,
     pick_best,
     selection_table,
@@ -362,8 +364,8 @@ def default_candidates() -> list:
     return [LinearCandidate("mean_baseline", "mean"),
             LinearCandidate("lasso", "lasso", 0.1),
             NetCandidate("network", NetConfig(kind="mlp", hidden=(100,), rate=0.001, batch=7, epochs=120)),
-            TreeCandidate("random_forest", "forest"),
-            TreeCandidate("gradient_boosting", "boosting")]
+            ForestCandidate("random_forest"),
+            BoostingCandidate("gradient_boosting")]
 
 
 def _score(data: ForecastData, predictor) -> DataFrame:
@@ -494,11 +496,11 @@ def lasso_forecast(spark: SparkSession, root: str, feature_set: str = "both", al
 
 
 def random_forest_forecast(spark: SparkSession, root: str, feature_set: str = "both") -> DataFrame:
-    return _forecast_with(spark, root, feature_set, TreeCandidate("random_forest", "forest"))
+    return _forecast_with(spark, root, feature_set, ForestCandidate("random_forest"))
 
 
 def gradient_boosting_forecast(spark: SparkSession, root: str, feature_set: str = "both") -> DataFrame:
-    return _forecast_with(spark, root, feature_set, TreeCandidate("gradient_boosting", "boosting"))
+    return _forecast_with(spark, root, feature_set, BoostingCandidate("gradient_boosting"))
 
 
 RIDGE_ALPHAS = (1e-4, 1e-3, 1e-2, 1e-1)
@@ -598,6 +600,22 @@ def search_network_grid(spark: SparkSession, root: str, feature_set: str = "both
         "rate double, batch int, hidden1 int, hidden2 int, cv_mse double, failed boolean, best boolean")
 
 
+def search_model_grids(spark: SparkSession, root: str, feature_set: str = "both", folds: int = 5, grids: list[Grid] | None = None) -> DataFrame:
+    """Every combination of the grids of lasso, random forest and gradient boosting with its cross-validated
+    error. The best of each family is fitted on all training rows and its training error logged. Further
+    families can be given as :class:`Grid`; their parameters share the columns named here."""
+    data = ForecastData(spark, root, feature_set, folds)
+    rows = []
+    for grid in grids or [LassoGrid(), ForestGrid(), BoostingGrid()]:
+        points = grid.search(data.train_folds, data.features, "label", "fold", folds)
+        best, model = grid.refit_best(points, data.train, data.features, "label")
+        if model is not None:
+            fitted = aggregates.mse(model.predict(data.train)).first()["mse"]
+            log.info("search_model_grids: %s best at %s, cv mse %s, training mse %s", grid.name, best.params, best.cv_mse, fitted)
+        rows += [(grid.name, *(p.params.get(c) for c in ("alpha", "max_depth", "min_leaf", "trees", "rate")), p.cv_mse, p.cv_mse is None, p is best) for p in points]
+    return spark.createDataFrame(rows, "model string, alpha double, max_depth int, min_leaf int, trees int, rate double, cv_mse double, failed boolean, best boolean")
+
+
 def screen_experiments(spark: SparkSession, root: str, feature_set: str = "both", threshold: float = 0.3,
                        folds: int = 3, epochs: int = 200) -> DataFrame:
     """Keep searches whose refitted model's training error is strictly below ``threshold``."""

@@ -18,19 +18,19 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasoncast.functions.columns import col_of
-from seasoncast.session import cut_lineage
+from seasoncast.operators.boosting import ROWS_PER_TASK, BoostedTrees, Booster, BoostSpec
 from seasoncast.operators.linear import ALL_ROWS, fit_linear_folds, holdout_errors, linear_stats, solve_fold_models
 
 log = logging.getLogger(__name__)
 
 # Concurrent Spark ML fits submitted from the driver.
 FIT_THREADS = 6
-# Partitions of tree-ensemble training input; raise it with the number of training rows.
+# Least partitions of a forest's training input; larger inputs have one for every ROWS_PER_TASK rows.
 TREE_PARTITIONS = 4
 
 
@@ -112,32 +112,13 @@ class EstimatorCandidate(Candidate):
         return fitted
 
 
-def tree_rules(model) -> tuple:
-    """A fitted Spark ML regression tree read from its node structure (``rootNode``) as
-    nested tuples: ``("leaf", prediction)`` or ``("split", feature index, test, left, right)``
-    where ``test`` is ``("le", threshold)`` for a continuous split (left when value <= threshold)
-    or ``("in", categories)`` for a categorical one."""
-    def walk(node) -> tuple:
-        if node.getClass().getSimpleName() == "LeafNode":
-            return ("leaf", float(node.prediction()))
-        split = node.split()
-        if split.getClass().getSimpleName() == "ContinuousSplit":
-            test = ("le", float(split.threshold()))
-        else:
-            test = ("in", tuple(float(v) for v in split.leftCategories()))
-        return ("split", int(split.featureIndex()), test, walk(node.leftChild()), walk(node.rightChild()))
-    return walk(model._java_obj.rootNode())
-
-
 def rules_expression(rules: tuple, features: Sequence[str]) -> Column:
-    """The tree as one SQL CASE expression over the raw feature columns. A missing or NaN
-    value fails every test and goes right, as it does in the fitted model."""
+    """A tree, nested as :meth:`BoostedTrees.rules` gives it, as one SQL CASE expression over the raw
+    feature columns. A missing or NaN value fails every test and goes right, as it does in fitting."""
     if rules[0] == "leaf":
         return F.lit(rules[1])
-    _, index, (kind, arg), left, right = rules
-    value = col_of(features[index]).cast("double")
-    goes_left = value <= F.lit(arg) if kind == "le" else value.isin(list(arg))
-    return F.when(goes_left, rules_expression(left, features)).otherwise(rules_expression(right, features))
+    _, index, threshold, left, right = rules
+    return F.when(col_of(features[index]).cast("double") <= F.lit(threshold), rules_expression(left, features)).otherwise(rules_expression(right, features))
 
 
 class _BoostedPredictor(Predictor):
@@ -154,40 +135,44 @@ class _BoostedPredictor(Predictor):
         return df.withColumn(output, acc)
 
 
-def boost(rows: DataFrame, label: str, trees: int = 100, depth: int = 3,
-          rate: float = 0.1, seed: int = 0, checkpoint_every: int = 10) -> tuple[float, list[tuple]]:
-    """Least-squares gradient boosting from the training mean: each tree is a Spark ML
-    regression tree fitted to the current residuals and added with weight ``rate``.
-    ``rows`` holds the assembled ``_features`` vector. The running forecast is a column of the
-    training rows, checkpointed every few trees.
-    Returns the training mean and the trees as :func:`tree_rules`."""
-    start = rows.agg(F.avg(col_of(label).cast("double"))).first()[0]
-    if start is None:
-        raise ValueError("no training rows")
-    data = cut_lineage(rows.select("_features", col_of(label).cast("double").alias("_y"), F.lit(float(start)).alias("_f")))
-    fitted = []
-    learner = DecisionTreeRegressor(featuresCol="_features", labelCol="_r", predictionCol="_p",
-                                    maxDepth=depth, maxBins=128)
-    for m in range(trees):
-        current = data.withColumn("_r", F.col("_y") - F.col("_f"))
-        tree = learner.setSeed(seed + m).fit(current)
-        fitted.append(tree_rules(tree))
-        # The fitted tree itself scores the rows: its generated code is the same for every tree.
-        data = tree.transform(current).select("_features", "_y", (F.col("_f") + F.lit(rate) * F.col("_p")).alias("_f"))
-        if (m + 1) % checkpoint_every == 0:
-            data = cut_lineage(data)
-    return float(start), fitted
+def boosted_predictor(booster: Booster, features: Sequence[str], trees: BoostedTrees) -> _BoostedPredictor:
+    """A fitted model of a :class:`Booster` as a predictor over the raw feature columns."""
+    return _BoostedPredictor(features, trees.start, 1.0, [trees.rules(i, booster.thresholds) for i in range(len(trees.values))])
+
+
+@dataclass
+class BoostingCandidate(Candidate):
+    """Least-squares gradient boosting from the training mean; every fold's model grows in the same passes."""
+
+    trees: int = 100
+    depth: int = 3
+    rate: float = 0.1
+
+    def fit_and_score(self, train, features, label, fold, holdouts, refit=True):
+        specs = [BoostSpec(hold, self.rate) for hold in ([ALL_ROWS] if refit else []) + self.filled(train, fold, holdouts)]
+        if not specs:
+            return {}, {}
+        booster = Booster(train, features, label, fold, specs, self.depth)
+        models = {spec.hold: boosted_predictor(booster, features, trees) for spec, trees in zip(specs, booster.fit(self.trees), strict=True)}
+        errors = booster.holdout_errors() if holdouts else {}
+        return models, {specs[i].hold: error for i, error in errors.items()}
+
+    def fit_folds(self, train, features, label, fold, holdouts, refit=True):
+        return self.fit_and_score(train, features, label, fold, holdouts, refit)[0]
+
+    @staticmethod
+    def filled(train, fold, holdouts) -> list[int]:
+        """Folds without which some rows are left to train on."""
+        held = {r[0] for r in train.select(col_of(fold)).distinct().collect()} if holdouts else set()
+        return [hold for hold in holdouts if held - {hold}]
 
 
 @dataclass
-class TreeCandidate(Candidate):
-    """Random forest (Spark ML) or least-squares gradient boosting from the training mean
-    (regression trees fitted to residuals, each shrunk by the learning rate)."""
+class ForestCandidate(Candidate):
+    """Random forest (Spark ML)."""
 
-    kind: str = "forest"
     params: dict = field(default_factory=dict)
     seed: int = 0
-    partitions: int = TREE_PARTITIONS
 
     def _forest(self):
         p = {"numTrees": 25, "minInstancesPerNode": 6, "maxDepth": 30, "featureSubsetStrategy": "all"}
@@ -200,7 +185,7 @@ class TreeCandidate(Candidate):
         base = assembler.transform(train.select(*[col_of(c) for c in features], col_of(label),
                                                 *([col_of(fold)] if fold else [])))
         # Bagging draws per partition, so the partitions follow from the rows and not from their order.
-        base = base.repartition(self.partitions, F.xxhash64(*[col_of(c) for c in features], col_of(label)))
+        base = base.repartition(max(TREE_PARTITIONS, -(-base.count() // ROWS_PER_TASK)), F.xxhash64(*[col_of(c) for c in features], col_of(label)))
         base = base.sortWithinPartitions(col_of(label), *[col_of(c) for c in features]).persist()
         jobs = ([ALL_ROWS] if refit else []) + list(holdouts)
 
@@ -208,13 +193,8 @@ class TreeCandidate(Candidate):
             part = base if hold == ALL_ROWS else base.where(col_of(fold) != F.lit(hold))
             if part.limit(1).count() == 0:
                 return hold, None
-            if self.kind == "forest":
-                target = part.withColumn("_target", col_of(label).cast("double"))
-                return hold, _MLPredictor(assembler, self._forest().fit(target))
-            p = {"trees": 100, "depth": 3, "rate": 0.1}
-            p.update(self.params)
-            start, trees = boost(part, label, p["trees"], p["depth"], p["rate"], self.seed)
-            return hold, _BoostedPredictor(features, start, p["rate"], trees)
+            target = part.withColumn("_target", col_of(label).cast("double"))
+            return hold, _MLPredictor(assembler, self._forest().fit(target))
 
         with ThreadPoolExecutor(max_workers=min(FIT_THREADS, max(1, len(jobs)))) as pool:
             fitted = dict(pool.map(fit_one, jobs))

@@ -8,11 +8,14 @@ import tempfile
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from seasoncast.operators.linear import ALL_ROWS
 from seasoncast.operators.neural import NetConfig, NetSpec, NetworkTrainer, _blocks, _forward, _init, _sgd_epoch, train_specs
-from seasoncast.operators.selection import CVResult, LinearCandidate, TreeCandidate, boost, pick_best, rules_expression, tree_rules
+from seasoncast.operators import boosting
+from seasoncast.operators.grids import BoostingGrid, ForestGrid, Grid, LassoGrid
+from seasoncast.operators.selection import CVResult, BoostingCandidate, ForestCandidate, LinearCandidate, boosted_predictor, cross_validate, pick_best
 from seasoncast.sources.landing import land, read_landed
 from seasoncast.streaming.landing import start_landing
 
@@ -62,9 +65,9 @@ def test_learned_models_beat_the_mean_on_planted_signal(spark):
     nets, _ = train_specs(train, feats, "label", None, [NetSpec(0, ALL_ROWS, cfg)])
     assert _mse(nets[0].predict(test)) < 0.5 * base
     assert nets[0].losses[-1] < nets[0].losses[0]
-    forest = TreeCandidate("rf", "forest", params={"numTrees": 10}).fit(train, feats, "label")
+    forest = ForestCandidate("rf", params={"numTrees": 10}).fit(train, feats, "label")
     assert _mse(forest.predict(test)) < 0.5 * base
-    boosted = TreeCandidate("gb", "boosting", params={"trees": 15}).fit(train, feats, "label")
+    boosted = BoostingCandidate("gb", trees=15).fit(train, feats, "label")
     assert _mse(boosted.predict(test)) < 0.7 * base
 
 
@@ -73,33 +76,81 @@ def _delivery(spark, rows):
     return spark.createDataFrame(rows, schema)
 
 
-def test_tree_expression_matches_the_fitted_tree(spark):
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import DecisionTreeRegressor
+def _plain_tree(x, residual, depth, cuts, rows=None):
+    """A regression tree by trying every cut of every feature."""
+    rows = np.arange(len(x)) if rows is None else rows
+    best = (1e-12, None)
+    for feature in range(x.shape[1]) if depth else ():
+        for cut in cuts[feature]:
+            if not 0 < (x[rows, feature] <= cut).sum() < len(rows):
+                continue
+            left, right = residual[rows[x[rows, feature] <= cut]], residual[rows[x[rows, feature] > cut]]
+            gain = left.sum() ** 2 / len(left) + right.sum() ** 2 / len(right) - residual[rows].sum() ** 2 / len(rows)
+            best = max(best, (gain, (feature, cut)), key=lambda b: b[0])
+    if best[1] is None:
+        return lambda row: residual[rows].mean()
+    feature, cut = best[1]
+    low, high = (_plain_tree(x, residual, depth - 1, cuts, rows[side]) for side in (x[rows, feature] <= cut, x[rows, feature] > cut))
+    return lambda row: low(row) if row[feature] <= cut else high(row)
+
+
+def test_boosting_equals_plain_boosting_in_every_fold(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 7)
+    monkeypatch.setattr(boosting, "PARTS", 3)
     rng = np.random.default_rng(7)
-    x = rng.normal(size=(80, 3))
-    y = np.where(x[:, 0] > 0.2, 2.0, -1.0) + 0.5 * x[:, 1] + rng.normal(0, 0.1, 80)
-    rows = [(i, float(a), float(b), float(c), float(t)) for i, ((a, b, c), t) in enumerate(zip(x, y))]
-    # Odd rows: a missing value and a NaN must take the same branch as in the fitted model.
-    rows += [(80, None, 0.3, -0.2, 0.0), (81, float("nan"), -1.0, 0.5, 0.0), (82, 0.2, None, float("nan"), 0.0)]
-    df = spark.createDataFrame(rows, "id long, a double, b double, c double, y double")
+    x = rng.integers(0, 40, (90, 3)) / 8
+    y = np.where(x[:, 0] > 2, 2.0, -1.0) + 0.5 * x[:, 1] + rng.normal(0, 0.1, 90)
+    fold = np.arange(90) % 3
+    rows = [(int(f), *map(float, r), float(t)) for f, r, t in zip(fold, x, y)]
+    df = spark.createDataFrame(rows, "fold int, a double, b double, c double, y double")
+    models, errors = BoostingCandidate("gb", trees=12, rate=0.3).fit_and_score(df, ["a", "b", "c"], "y", "fold", [0, 1, 2])
+    cuts = boosting.bin_thresholds(df, ["a", "b", "c"])
+    assert all(len(c) > 25 for c in cuts)
+    for hold in (ALL_ROWS, 0, 1, 2):
+        used = fold != hold
+        forecast = np.full(90, y[used].mean())
+        for _ in range(12):
+            tree = _plain_tree(x[used], (y - forecast)[used], 3, cuts)
+            forecast += 0.3 * np.array([tree(row) for row in x])
+        found = {(r.a, r.b, r.c): r.prediction for r in models[hold].predict(df).collect()}
+        assert np.allclose([found[tuple(row)] for row in x], forecast)
+        if hold != ALL_ROWS:
+            assert np.isclose(errors[hold], ((y - forecast)[~used] ** 2).mean())
+
+
+def test_missing_values_take_the_same_branch_in_fitting_and_scoring(spark):
+    rows = [(float(i % 7) if i % 5 else None, float("nan") if i % 3 else 1.0, 3.0 * (i % 7 > 3 or i % 5 == 0)) for i in range(60)]
+    df = spark.createDataFrame(rows, "a double, b double, y double").withColumn("fold", F.lit(1))
+    booster = boosting.Booster(df, ["a", "b"], "y", "fold", [boosting.BoostSpec(ALL_ROWS, 1.0)])
+    fitted = boosted_predictor(booster, ["a", "b"], booster.fit(3)[0]).predict(df)
+    assert fitted.select(F.max(F.abs(F.col("y") - F.col("prediction")))).first()[0] < 1e-9
+
+
+def test_cut_forests_are_as_good_as_directly_fitted_ones(spark):
+    train, _ = _planted(spark)
+    train = train.withColumn("fold", (F.col("k") % 3).cast("int"))
+    feats = ["a", "b", "c"]
+    grid = ForestGrid(depths=(2, 5, 9), leaves=(3, 8), trees=(5, 20))
+    points = grid.search(train, feats, "label", "fold", 3)
+    assert [p.params for p in points] == grid.combinations() and len(points) == 12
+    spread = train.select(F.var_pop("label")).first()[0]
+    for point in points:
+        direct = cross_validate(grid.make(point.params), train, feats, "label", "fold", 3, refit=False).score
+        # The largest forest is fitted directly; the others draw other samples.
+        assert point.cv_mse == pytest.approx(direct, rel=1e-9 if point.params["max_depth"] == 9 and point.params["trees"] == 20 else 0.35, abs=0.03 * spread)
+
+
+def test_grids_of_lasso_and_boosting_equal_single_fits(spark):
+    train, _ = _planted(spark)
+    train = train.withColumn("fold", (F.col("k") % 3).cast("int"))
     feats = ["a", "b", "c"]
-    assembled = VectorAssembler(inputCols=feats, outputCol="_features", handleInvalid="keep").transform(df)
-    tree = DecisionTreeRegressor(featuresCol="_features", labelCol="y", maxDepth=3).fit(assembled.where("id < 80"))
-    got = tree.transform(assembled).withColumn("expr", rules_expression(tree_rules(tree), feats))
-    for r in got.collect():
-        assert r["prediction"] == r["expr"], r
-
-
-def test_boosting_starts_from_the_mean_and_shrinks_each_tree(spark):
-    from pyspark.ml.feature import VectorAssembler
-    df = spark.createDataFrame([(float(i % 7), float(i % 7 > 3) * 3.0) for i in range(42)], "a double, y double")
-    assembled = VectorAssembler(inputCols=["a"], outputCol="_features").transform(df)
-    start, trees = boost(assembled, "y", trees=1, depth=1, rate=0.1)
-    assert abs(start - 18 / 42 * 3.0) < 1e-12
-    # One depth-1 tree on the residuals: its leaves are the residual means of each side.
-    leaves = sorted(t[1] for t in trees[0][3:])
-    assert np.allclose(leaves, [0.0 - start, 3.0 - start])
+    for grid in (LassoGrid((0.001, 0.1)), BoostingGrid((0.01, 0.2), trees=8)):
+        points = grid.search(train, feats, "label", "fold", 3)
+        singles = Grid.search(grid, train, feats, "label", "fold", 3)
+        assert [p.params for p in points] == [p.params for p in singles]
+        assert [p.cv_mse for p in points] == pytest.approx([p.cv_mse for p in singles])
+        best, model = grid.refit_best(points, train, feats, "label")
+        assert best.cv_mse == min(p.cv_mse for p in points) and model.predict(train).count() == train.count()
 
 
 def test_landing_keeps_latest_delivery_and_is_idempotent(spark):
