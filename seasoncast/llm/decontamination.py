@@ -8,6 +8,7 @@ benchmark item; it counts if most words around it agree.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -18,8 +19,11 @@ from pyspark.sql import functions as F
 
 from seasoncast.llm.arrays import PLACES, mix, slices, text_bytes, word_hashes
 
-#: Positions that each seed compares: five words each.
-SEEDS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 4, 6), (0, 2, 3, 5, 7), (0, 1, 4, 6, 7))
+#: Positions that each seed compares: five words each. Together they meet every 13 words of which two differ.
+SPACED = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 4, 6), (0, 2, 3, 5, 7), (0, 1, 4, 6, 7))
+#: Seeds for pieces of items that are shorter than the window.
+PIECES = tuple(tuple(range(size)) for size in range(1, 6))
+SEEDS = SPACED + PIECES
 WINDOW = 13
 AGREEMENT = 0.8
 BLOCK_WORDS = 500_000
@@ -36,13 +40,15 @@ class Passages:
     seeds: np.ndarray
     places: np.ndarray
     present: np.ndarray
+    used: list[int]
+    """The seeds that some item has."""
 
 
 def seed_hashes(words: np.ndarray, seed: int) -> np.ndarray:
     """Hash of the seed at each word where it fits."""
     span = SEEDS[seed][-1] + 1
     count = max(0, len(words) - span + 1)
-    total = np.full(count, np.uint64(seed) * PLACES[20], np.uint64)
+    total = np.full(count, (PLACES[20:21] * np.uint64(seed))[0], np.uint64)
     for place, offset in enumerate(SEEDS[seed]):
         total += words[offset:offset + count] * PLACES[place]
     return mix(total)
@@ -50,18 +56,29 @@ def seed_hashes(words: np.ndarray, seed: int) -> np.ndarray:
 
 def _index(items: list[int], texts: list[str]) -> Passages:
     words, bounds = word_hashes(*text_bytes(pa.array(texts, pa.string())))
-    owner = np.repeat(np.arange(len(items)), np.diff(bounds))
-    hashes, places = [], []
-    for seed, offsets in enumerate(SEEDS):
-        found = seed_hashes(words, seed)
-        whole = np.flatnonzero(owner[:len(found)] == owner[offsets[-1]:offsets[-1] + len(found)])
-        hashes.append(found[whole])
-        places.append(whole)
-    seeds, places = np.concatenate(hashes), np.concatenate(places)
+    sizes = np.diff(bounds)
+    owner = np.repeat(np.arange(len(items)), sizes)
+    wanted: list[list[np.ndarray]] = [[] for _ in SEEDS]
+    for seed, offsets in enumerate(SPACED):
+        count = max(0, len(words) - offsets[-1])
+        wanted[seed].append(np.flatnonzero((owner[:count] == owner[offsets[-1]:]) & (sizes[owner[:count]] >= WINDOW)))
+    for size in range(1, WINDOW):
+        # Of one piece more than there are words that may differ, one is whole.
+        cuts = np.linspace(0, size, size - _needed(size) + 2).astype(int)
+        for start, stop in zip(cuts[:-1], cuts[1:], strict=True):
+            wanted[len(SPACED) + stop - start - 1].append(bounds[:-1][sizes == size] + start)
+    places = [np.concatenate(x or [np.zeros(0, np.int64)]) for x in wanted]
+    seeds = np.concatenate([seed_hashes(words, seed)[at] for seed, at in enumerate(places)])
+    used, places = [seed for seed, at in enumerate(places) if len(at)], np.concatenate(places)
     order = np.argsort(seeds, kind="stable")
     present = np.zeros(1 << _FILTER_BITS, bool)
     present[(seeds >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)] = True
-    return Passages(np.array(items, np.int64), words, bounds, seeds[order], places[order], present)
+    return Passages(np.array(items, np.int64), words, bounds, seeds[order], places[order], present, used)
+
+
+def _needed(size: int) -> int:
+    """Words that must agree in a window of ``size``."""
+    return math.ceil(AGREEMENT * size - 1e-9)
 
 
 def passage_blocks(benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> Iterator[Passages]:
@@ -82,10 +99,10 @@ def passage_blocks(benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> Iter
 
 
 def _overlaps(words: np.ndarray, bounds: np.ndarray, known: Passages) -> list[tuple[int, int, int, int, int, int]]:
-    """Best alignment of each text with each passage it holds: text, item, start and passage start in words, length, equal words."""
-    found = {}
+    """Runs of agreeing words: text, item, start and passage start in words, length, equal words."""
+    found: dict[tuple[int, int], list[tuple]] = {}
     at_doc, at_item = [], []
-    for seed in range(len(SEEDS)):
+    for seed in known.used:
         hashes = seed_hashes(words, seed)
         maybe = np.flatnonzero(known.present[(hashes >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)])
         low, high = (np.searchsorted(known.seeds, hashes[maybe], side) for side in ("left", "right"))
@@ -93,9 +110,9 @@ def _overlaps(words: np.ndarray, bounds: np.ndarray, known: Passages) -> list[tu
         at_doc.append(np.repeat(maybe, count))
         at_item.append(known.places[np.repeat(low - np.append(0, np.cumsum(count)[:-1]), count) + np.arange(count.sum())]
                        if count.sum() else np.zeros(0, np.int64))
-    at_doc, at_item = np.concatenate(at_doc), np.concatenate(at_item)
-    if not len(at_doc):
+    if not sum(map(len, at_doc)):
         return []
+    at_doc, at_item = np.concatenate(at_doc), np.concatenate(at_item)
     text = np.searchsorted(bounds, at_doc, "right") - 1
     item = np.searchsorted(known.bounds, at_item, "right") - 1
     for row, passage, shift in np.unique(np.stack([text, item, at_doc - at_item]), axis=1).T:
@@ -105,26 +122,42 @@ def _overlaps(words: np.ndarray, bounds: np.ndarray, known: Passages) -> list[tu
         if stop - start < size:
             continue
         equal = np.append(0, np.cumsum(words[start:stop] == known.words[start - shift:stop - shift]))
-        good = np.flatnonzero(equal[size:] - equal[:-size] >= AGREEMENT * size)
-        if len(good):
-            first, last = int(good[0]), int(good[-1]) + size
-            hit = (int(row), int(known.items[passage]), int(start - bounds[row] + first),
-                   int(start - shift - known.bounds[passage] + first), last - first, int(equal[last] - equal[first]))
-            if hit[5] > found.get(hit[:2], hit[:5] + (0,))[5]:
-                found[hit[:2]] = hit
-    return list(found.values())
+        good = np.flatnonzero(equal[size:] - equal[:-size] >= _needed(size))
+        if not len(good):
+            continue
+        same = np.flatnonzero(np.diff(equal))
+        for windows in np.split(good, np.flatnonzero(np.diff(good) > size) + 1):
+            # A run starts and ends with a word that agrees.
+            first = int(same[np.searchsorted(same, windows[0])])
+            last = int(same[np.searchsorted(same, windows[-1] + size) - 1]) + 1
+            found.setdefault((int(row), int(passage)), []).append(
+                (int(start - bounds[row] + first), int(start - shift - known.bounds[passage] + first), last - first, int(equal[last] - equal[first])))
+    return [(row, int(known.items[passage]), *run) for (row, passage), runs in found.items() for run in _separate(runs)]
+
+
+def _separate(runs: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """Runs in the order of the text, without those that lie for more than half in runs with more equal words."""
+    kept, low = [], min(r[0] for r in runs)
+    covered = np.zeros(max(r[0] + r[2] for r in runs) - low, bool)
+    for run in sorted(runs, key=lambda r: (-r[3], r)):
+        words = covered[run[0] - low:run[0] - low + run[2]]
+        if 2 * np.count_nonzero(words) <= len(words):
+            words[:] = True
+            kept.append(run)
+    return sorted(kept)
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Where documents hold passages of a benchmark.
 
     A document overlaps an item if, in one alignment, at least 80 % of 13 consecutive words (of
-    all words, for a shorter item) agree; case and white space don't count. Items of fewer than
-    five words can't be found. The benchmark is indexed in blocks of at most about
+    all words, for a shorter item) agree; case and white space don't count. The benchmark is indexed in blocks of at most about
     ``block_words`` words, and all documents are read against each.
 
-    Returns one row per document and item: ``doc_id``, ``item_id``, ``doc_start`` and
-    ``item_start`` (in words), ``n_words`` and ``n_equal``.
+    Returns a row for every separate run of such words: ``doc_id``, ``item_id``, ``doc_start`` and
+    ``item_start`` (in words), ``n_words`` and ``n_equal``. A passage that stands in a document
+    twice, or in two halves around an inserted word, gives two rows. Of runs that overlap by more
+    than half, the one with more equal words counts. Rows and items may repeat, and each counts.
     """
     schema = "doc_id long, item_id long, doc_start long, item_start long, n_words long, n_equal long"
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
