@@ -175,20 +175,32 @@ def test_dbscan_long_chain_is_one_cluster(spark):
     assert out[100] == -1
 
 
-def test_dbscan_against_brute_force(spark):
+@pytest.mark.parametrize("dims", [1, 2, 3])
+def test_dbscan_against_brute_force(spark, dims):
     rng = np.random.default_rng(3)
-    pts = np.vstack([rng.normal(0, 0.3, (40, 2)), rng.normal(3, 0.3, (40, 2)), rng.uniform(-2, 5, (15, 2))])
-    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(pts)], "id long, a double, b double")
-    got = dict(_rows(clustering.dbscan(df, "id", ["a", "b"], eps=0.5, min_samples=5), "id", "db_label"))
-    dist = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1))
-    core = (dist <= 0.5).sum(1) >= 5
+    pts = np.vstack([rng.normal(0, 0.3, (60, dims)), rng.normal(3, 0.3, (60, dims)), rng.uniform(-2, 5, (25, dims)),
+                     # Two dense heaps just within reach of each other, and one just beyond.
+                     np.full((9, dims), 8.0), np.full((9, dims), 8.0) + np.eye(1, dims)[0] * 0.499, np.full((9, dims), 8.0) - np.eye(1, dims)[0] * 0.501])
+    names = ["a", "b", "c"][:dims]
+    df = spark.createDataFrame([(i, *map(float, x)) for i, x in enumerate(pts)], ["id", *names])
+    got = dict(_rows(clustering.dbscan(df, "id", names, eps=0.5, min_samples=5), "id", "db_label"))
+    near = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1)) <= 0.5
+    core = near.sum(1) >= 5
+    root = np.where(core, np.arange(len(pts)), len(pts))
+    for _ in pts:
+        root = np.where(core, np.where(near & core, root, len(pts)).min(1), root)
+    numbers = {r: i for i, r in enumerate(sorted({int(r) for r in root[core]}))}
     for i in range(len(pts)):
-        near_core = np.flatnonzero((dist[i] <= 0.5) & core)
-        if not core[i] and near_core.size == 0:
-            assert got[i] == -1
         if core[i]:
-            for j in np.flatnonzero((dist[i] <= 0.5) & core):
-                assert got[i] == got[j]
+            assert got[i] == numbers[root[i]]
+        else:
+            assert got[i] in ({numbers[root[j]] for j in np.flatnonzero(near[i] & core)} or {-1})
+
+
+def test_dbscan_with_thousands_of_rows_in_a_cell(spark):
+    rows = spark.range(6000).select("id", F.when(F.col("id") < 5000, F.rand(1) * 0.1).otherwise(F.lit(10) + F.col("id")).alias("x"), F.lit(0.0).alias("y"))
+    found = clustering.dbscan(rows, "id", ["x", "y"], eps=0.5, min_samples=10)
+    assert sorted((r.db_label, r["count"]) for r in found.groupBy("db_label").count().collect()) == [(-1, 1000), (0, 5000)]
 
 
 def test_mean_baseline_fold_scores(spark):
