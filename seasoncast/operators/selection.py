@@ -149,9 +149,8 @@ class BoostingCandidate(Candidate):
     rate: float = 0.1
 
     def fit_and_score(self, train, features, label, fold, holdouts, refit=True):
-        specs = [BoostSpec(hold, self.rate) for hold in ([ALL_ROWS] if refit else []) + self.filled(train, fold, holdouts)]
-        if not specs:
-            return {}, {}
+        # Another model in the same passes costs next to nothing, so the refit is always there.
+        specs = [BoostSpec(hold, self.rate) for hold in [ALL_ROWS, *self.filled(train, fold, holdouts)]]
         booster = Booster(train, features, label, fold, specs, self.depth)
         models = {spec.hold: boosted_predictor(booster, features, trees) for spec, trees in zip(specs, booster.fit(self.trees), strict=True)}
         errors = booster.holdout_errors() if holdouts else {}
