@@ -31,6 +31,7 @@ from seasoncast.functions.columns import (
     epoch_nanos,
     is_missing,
 )
+from seasoncast.session import cut_lineage
 
 # Above this many distinct missing-value patterns the pruning plan is found with one
 # aggregate per candidate column instead of replaying pattern counts on the driver.
@@ -160,23 +161,23 @@ def prune_sparse_nulls(df: DataFrame, threshold: float = 0.01,
 def learn_levels(df: DataFrame, columns: list[str], conditions: dict[str, Column | None],
                  max_levels: int = 10_000) -> dict[str, list[str | None]]:
     """Sorted distinct values of each string column (code-point order), ``None`` last if any
-    value is missing, each over the rows where its own condition holds. One aggregate."""
+    value is missing, each over the rows where its own condition holds. The values are gathered as
+    a table and counted first, so a column with more than ``max_levels`` is an error that collects nothing."""
     if not columns:
         return {}
-    aggs = []
+    entries = []
     for i, c in enumerate(columns):
         cond = conditions.get(c)
-        value = col_of(c) if cond is None else F.when(cond, col_of(c))
-        has_null = col_of(c).isNull() if cond is None else (cond & col_of(c).isNull())
-        aggs += [F.collect_set(value).alias(f"v{i}"), F.max(has_null.cast("int")).alias(f"z{i}")]
-    row = df.agg(*aggs).first()
-    levels: dict[str, list[str | None]] = {}
-    for i, c in enumerate(columns):
-        values = sorted(row[f"v{i}"] or [])
-        if len(values) > max_levels:
-            raise ValueError(f"column {c!r} has {len(values)} levels, more than {max_levels}")
-        levels[c] = values + ([None] if row[f"z{i}"] == 1 else [])
-    return levels
+        entry = F.struct(F.lit(i).alias("place"), col_of(c).alias("value"))
+        entries.append(entry if cond is None else F.when(cond, entry))
+    found = cut_lineage(df.select(F.explode(F.array(*entries)).alias("entry")).where(F.col("entry").isNotNull()).select("entry.*").distinct())
+    for row in found.where(F.col("value").isNotNull()).groupBy("place").count().orderBy("place").collect():
+        if row["count"] > max_levels:
+            raise ValueError(f"column {columns[row['place']]!r} has {row['count']} levels, more than {max_levels}")
+    levels: dict[str, list[str | None]] = {c: [] for c in columns}
+    for place, value in found.collect():
+        levels[columns[place]].append(value)
+    return {c: sorted(v for v in values if v is not None) + [None] * (None in values) for c, values in levels.items()}
 
 
 def onehot_columns(column: str, levels: list[str | None], drop: tuple[str, ...] = ()) -> list[Column]:

@@ -49,6 +49,13 @@ def test_presence_flags_count_zero_as_present(spark):
     assert [r["v"] for r in model.transform(df).collect()] == [1, 1, 0, 0]
 
 
+def test_a_column_with_too_many_levels_is_an_error(spark):
+    df = spark.range(1_000_000).select(F.col("id").cast("string").alias("many"), F.lit("one").alias("few"))
+    with pytest.raises(ValueError, match="'many' has 1000000 levels"):
+        learn_levels(df, ["few", "many"], {})
+    assert learn_levels(df, ["many", "few"], {"many": F.col("many") == "7"}) == {"many": ["7"], "few": ["one"]}
+
+
 def test_one_hot_levels_sorted_with_missing_last(spark):
     df = spark.createDataFrame([("b c",), ("a",), (None,)], "k string")
     model = Canonicalizer(CleanSpec(onehot=("k",), threshold=0.0)).fit(df)
