@@ -7,17 +7,21 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seasoncast.functions.columns import col_of
 from seasoncast.jobs import SEASONS, ForecastData, default_candidates, select_candidate
 from seasoncast.operators.joins import attach_names, crosswalk_ids
+from seasoncast.operators.neighbours import nearest_rows
+from seasoncast.operators.scaling import Standardizer, projections
 from seasoncast.plans import training
 from seasoncast.plans.profiles import stored_matrix
 from seasoncast.plans.recipes import season_table
-from seasoncast.sources.tables import read_table, scan_season
+from seasoncast.session import cut_lineage
+from seasoncast.sources.landing import PITCH_KEY
+from seasoncast.sources.tables import day_window, read_table, scan_season, season_window
 
 #: Leaderboards and the column that names a row's season.
 LEADERBOARDS = {
@@ -25,21 +29,107 @@ LEADERBOARDS = {
     "outfield_jump": "year", "catcher_throwing": "season", "catcher_framing": "year", "sprint_speed": "season"}
 
 
+def _past_and_current(spark: SparkSession, root: str, feature_set: str) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Players of past seasons with the WAR that followed (``label``), those of the latest season, and the features of both."""
+    sets = training.stored_sets(spark, root, feature_set)
+    features = training.feature_columns(sets)
+    season = F.when(F.col("split") == "train", training.TRAIN_SEASON).otherwise(training.TEST_SEASON)
+    past = sets.withColumn("past_season", season).drop("split")
+    return past, training.conform(training.season_features(spark, root, max(SEASONS), feature_set), past, ["player_id", *features]), features
+
+
 def forecast_upcoming_season(spark: SparkSession, root: str, feature_set: str = "both", folds: int = 5, candidates=None) -> DataFrame:
     """WAR that every player of the latest season is expected to reach in the next, by the candidate with the lowest
     cross-validated error over all past pairs of seasons."""
-    sets = training.stored_sets(spark, root, feature_set)
-    features = training.feature_columns(sets)
-    # The test split follows the training split by a season, so the split orders a player's rows.
-    data = ForecastData.of(sets.withColumn("later", F.col("split") == "test").drop("split"), features, folds, ("player_id", "later", "label"))
-    latest = max(SEASONS)
-    players = training.conform(training.season_features(spark, root, latest, feature_set), data.train, ["player_id", *features])
+    past, players, features = _past_and_current(spark, root, feature_set)
+    data = ForecastData.of(past, features, folds, ("player_id", "past_season", "label"))
     result = select_candidate(data, candidates or default_candidates())
-    scored = result.model.predict(players).select("player_id", F.lit(latest + 1).alias("season"), F.col("prediction").cast("double").alias("prediction"),
+    scored = result.model.predict(players).select("player_id", F.lit(max(SEASONS) + 1).alias("season"), F.col("prediction").cast("double").alias("prediction"),
                                                   F.lit(result.candidate).alias("candidate"))
     return attach_names(scored, read_table(spark, root, "player_register")).select(*scored.columns, "player_first", "player_last")
 
 
+def player_comparables(spark: SparkSession, root: str, feature_set: str = "both", k: int = 10) -> DataFrame:
+    """The ``k`` past player-seasons most like each current player, and the WAR that followed them.
+
+    Features are standardised over the past rows; a player's own past does not count.
+    """
+    past, players, features = _past_and_current(spark, root, feature_set)
+    scaler = Standardizer(features).fit(past)
+    found = nearest_rows(scaler.transform(players), scaler.transform(past), features, "player_id", ["past_season", "label"], k)
+    return found.select("player_id", "rank", F.col("near_player_id").alias("past_player_id"), "past_season", "distance", F.col("label").alias("next_war"))
+
+
+#: Parts of a player's game and the sources that measure them.
+TRIBUTARIES = {
+    "pitching": ("pitcher_rollup", "exit_velocity", "active_spin_features"), "batting": ("batter_profile",),
+    "fielding": ("catch_probability_features", "outfield_jump_features", "catcher_throwing_features", "catcher_framing_features"),
+    "running": ("sprint_speed_features",)}
+
+
+def tributary_forecast(spark: SparkSession, root: str, components: int = 2, folds: int = 5, candidates=None) -> DataFrame:
+    """Next-season WAR from a few principal components each of pitching, batting, fielding and running.
+
+    The components come from the training rows alone. The candidate with the lowest cross-validated
+    error on them forecasts the test rows.
+    """
+    sets = training.stored_sets(spark, root, "tracking")
+    train = sets.where("split = 'train'")
+    sources = training.feature_sources(spark, root, sets, "tracking")
+    flows = {f"{part}_{i}": x for part, names in TRIBUTARIES.items()
+             for i, x in enumerate(projections(train, [c for name in names for c in sources[name]], components))}
+    compressed = cut_lineage(sets.select("split", "player_id", "label", *(x.alias(name) for name, x in flows.items())))
+    data = ForecastData.of(compressed.where("split = 'train'").drop("split"), list(flows), folds)
+    best = select_candidate(data, candidates or default_candidates())
+    return best.model.predict(compressed.where("split = 'test'").drop("split")).select(
+        "player_id", F.col("label").cast("double").alias("label"), F.col("prediction").cast("double").alias("prediction"), F.lit(best.candidate).alias("candidate"), *flows)
+
+
+def source_importance(spark: SparkSession, root: str, folds: int = 5, candidates=None) -> DataFrame:
+    """How much the test error of the best model rises when all features of one source are set to their training means."""
+    data = ForecastData(spark, root, "both", folds)
+    sources = training.feature_sources(spark, root, data.train, "both")
+    best = select_candidate(data, candidates or default_candidates())
+    means = data.train.agg(*(F.avg(col_of(c).cast("double")).alias(c) for c in data.features)).first()
+    # Every test row once as it is (without a source's name) and once for each source.
+    tests = cut_lineage(data.test.withColumn("_row", F.monotonically_increasing_id()))
+    variants = tests.withColumn("_without", F.explode(F.array(F.lit(""), *map(F.lit, sources))))
+    levelled = [F.when(F.col("_without") == source, F.lit(means[c])).otherwise(col_of(c).cast("double")).alias(c) for source, names in sources.items() for c in names]
+    scored = best.model.predict(variants.select("_row", "_without", "label", *levelled))
+    errors = scored.select("_row", "_without", ((F.col("label").cast("double") - F.col("prediction")) ** 2).alias("error"))
+    # Differences are taken row by row, so a model that ignores a source has a rise of exactly 0.
+    whole = F.max(F.when(F.col("_without") == "", F.col("error"))).over(Window.partitionBy("_row"))
+    found = {r["_without"]: r for r in errors.withColumn("rise", F.col("error") - whole).groupBy("_without").agg(F.avg("error").alias("mse"), F.avg("rise").alias("rise")).collect()}
+    mse = found[""]["mse"] if found else None
+    rows = [(name, len(columns), best.candidate, mse, *((mse + found[name]["rise"], found[name]["rise"]) if found else (None, None))) for name, columns in sources.items()]
+    return spark.createDataFrame(rows, "source string, features long, candidate string, mse double, mse_without double, rise double")
+
+
+def reconcile_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Plate appearances and home runs as listed per batter and as the pitches show them.
+
+    Only the latest delivery of a pitch counts. Listed batters without a tracking id have no counts,
+    and batters that only the pitches know have no listed values.
+    """
+    pitches = read_table(spark, root, "pitches")
+    in_season = reduce(Column.__or__, (day_window("game_date", *season_window(s), pitches.schema["game_date"].dataType) for s in SEASONS))
+    # Distributed by plate appearance, which serves both the choice of deliveries and the first count.
+    rows = pitches.select(*PITCH_KEY, "loaded_at", "game_date", "batter", "events").repartition("game_pk", "at_bat_number")
+    latest = rows.withColumn("_rank", F.rank().over(Window.partitionBy(*PITCH_KEY).orderBy(F.desc("loaded_at")))).where((F.col("_rank") == 1) & in_season)
+    ended = F.coalesce(F.bool_or(F.col("events") != "truncated_pa"), F.lit(False))
+    appearances = latest.groupBy("game_pk", "at_bat_number", F.year("game_date").alias("season"), F.col("batter").alias("player_id")).agg(
+        ended.alias("ended"), F.coalesce(F.bool_or(F.col("events") == "home_run"), F.lit(False)).alias("homer"))
+    counted = appearances.groupBy("season", "player_id").agg(F.count_if("ended").alias("pa_counted"), F.count_if("homer").alias("hr_counted"))
+    batting = read_table(spark, root, "batting_season").where(F.col("season").isin(*SEASONS)).select(
+        F.col("season").cast("int").alias("season"), "idfg", F.col("pa").cast("long").alias("pa_listed"), F.col("hr").cast("long").alias("hr_listed"))
+    listed = crosswalk_ids(batting, read_table(spark, root, "player_register"), "key_fangraphs", "key_mlbam", "idfg")
+    both = listed.join(counted, ["season", "player_id"], "full")
+    counts = [F.when(F.col("player_id").isNotNull(), F.coalesce(c, F.lit(0))).alias(c) for c in ("pa_counted", "hr_counted")]
+    out = both.select("season", "idfg", "player_id", "pa_listed", counts[0], "hr_listed", counts[1])
+    agrees = (F.col("pa_listed") == F.col("pa_counted")) & (F.col("hr_listed") == F.col("hr_counted"))
+    return out.withColumn("agrees", F.coalesce(agrees, F.lit(False)))
+
+
 def training_attrition(spark: SparkSession, root: str) -> DataFrame:
     """Why players of a season are or aren't in the conventional training and test sets.
 

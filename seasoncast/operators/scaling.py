@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasoncast.functions.columns import col_of
@@ -22,6 +22,13 @@ def min_max_stats(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[floa
     return {c: (row[f"_{i}"]["lo"], row[f"_{i}"]["hi"]) for i, c in enumerate(columns)}
 
 
+def _min_max(column: str, lo: float | None, hi: float | None, low: float = 0.0, high: float = 1.0) -> Column:
+    x = col_of(column).cast("double")
+    if lo is None or hi is None or hi == lo:
+        return F.when(x.isNull(), F.lit(None).cast("double")).otherwise(F.lit(float(low)))
+    return F.lit(float(low)) + (x - F.lit(lo)) * F.lit((high - low) / (hi - lo))
+
+
 def min_max_scale(df: DataFrame, omit: Sequence[str] = (), low: float = 0.0, high: float = 1.0,
                   fit_on: DataFrame | None = None) -> DataFrame:
     """Rescale every column not in ``omit`` to [low, high] by its own minimum and maximum;
@@ -33,12 +40,7 @@ def min_max_scale(df: DataFrame, omit: Sequence[str] = (), low: float = 0.0, hig
         if c in omit:
             out.append(col_of(c))
             continue
-        lo, hi = stats[c]
-        x = col_of(c).cast("double")
-        if lo is None or hi is None or hi == lo:
-            out.append(F.when(x.isNull(), F.lit(None).cast("double")).otherwise(F.lit(float(low))).alias(c))
-        else:
-            out.append((F.lit(float(low)) + (x - F.lit(lo)) * F.lit((high - low) / (hi - lo))).alias(c))
+        out.append(_min_max(c, *stats[c], low, high).alias(c))
     return df.select(*out)
 
 
@@ -83,28 +85,32 @@ def covariance(df: DataFrame, columns: Sequence[str]) -> tuple[np.ndarray, np.nd
     return mean, cov, n
 
 
-def pca(df: DataFrame, key: str, columns: Sequence[str], components: int = 2,
-        scale_first: bool = True) -> DataFrame:
-    """Project rows onto the top principal components, as ``d0``, ``d1``, ...
+def projections(df: DataFrame, columns: Sequence[str], components: int = 2, scale_first: bool = True) -> list[Column]:
+    """The top principal components of ``df`` as expressions, which hold for any rows with the same columns.
 
     Columns are first min-max scaled to [0, 1] (when ``scale_first``), then centred by
     their means; components are eigenvectors of the population covariance with the
-    largest eigenvalues, each made to have its largest-magnitude loading positive. The
-    input frame is not changed.
+    largest eigenvalues, each made to have its largest-magnitude loading positive.
     """
     cols = list(columns)
-    base = min_max_scale(df.select(key, *cols), omit=[key]) if scale_first else df.select(key, *cols)
-    mean, cov, n = covariance(base, cols)
+    stats = min_max_stats(df, cols) if scale_first else {}
+    scaled = {c: _min_max(c, *stats[c]) if scale_first else col_of(c).cast("double") for c in cols}
+    mean, cov, _ = covariance(df.select(*(x.alias(c) for c, x in scaled.items())), cols)
     values, vectors = np.linalg.eigh(cov)
-    order = np.argsort(values)[::-1][:components]
-    out = [col_of(key)]
-    for i, j in enumerate(order):
+    out = []
+    for j in np.argsort(values)[::-1][:components]:
         v = vectors[:, j]
         if v[np.argmax(np.abs(v))] < 0:
             v = -v
         expr = F.lit(0.0)
         for c, m, w in zip(cols, mean, v):
             if w != 0.0:
-                expr = expr + (col_of(c).cast("double") - F.lit(float(m))) * F.lit(float(w))
-        out.append(expr.alias(f"d{i}"))
-    return base.select(*out)
+                expr = expr + (scaled[c] - F.lit(float(m))) * F.lit(float(w))
+        out.append(expr)
+    return out
+
+
+def pca(df: DataFrame, key: str, columns: Sequence[str], components: int = 2,
+        scale_first: bool = True) -> DataFrame:
+    """Rows projected onto their own top principal components, as ``d0``, ``d1``, ..."""
+    return df.select(col_of(key), *(x.alias(f"d{i}") for i, x in enumerate(projections(df, columns, components, scale_first))))

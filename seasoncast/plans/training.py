@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasoncast.operators.joins import suffix_clashes
-from seasoncast.plans.profiles import stored_matrix
+from seasoncast.plans.profiles import PROFILE_COLUMNS, stored_matrix
+from seasoncast.plans.recipes import season_table
 from seasoncast.session import store_root
 from seasoncast.sources.store import materialize
 
@@ -98,6 +99,29 @@ def feature_columns(sets: DataFrame) -> list[str]:
     return [c for c in sets.columns if c not in NON_FEATURES]
 
 
+#: Where the features of each set come from, in the order in which the set holds them.
+CONVENTIONAL_SOURCES = ("conventional_batting", "conventional_pitching")
+TRACKING_SOURCES = ("pitcher_rollup", "exit_velocity", "active_spin_features", "batter_profile", "catch_probability_features", "outfield_jump_features",
+                    "catcher_throwing_features", "catcher_framing_features", "sprint_speed_features")
+SOURCES = {"conventional": CONVENTIONAL_SOURCES, "tracking": TRACKING_SOURCES, "both": CONVENTIONAL_SOURCES + TRACKING_SOURCES}
+
+
+def feature_sources(spark: SparkSession, root: str, sets: DataFrame, feature_set: str) -> dict[str, list[str]]:
+    """The features of ``sets`` that each source gives.
+
+    Joins rename clashing columns but keep their order, so a feature's place tells its source.
+    """
+    left, out = feature_columns(sets), {}
+    for source in SOURCES[feature_set]:
+        rolled = source in ("pitcher_rollup", "batter_profile")
+        columns = PROFILE_COLUMNS if rolled else season_table(spark, root, source, TRAIN_SEASON).columns
+        size = sum(c not in ("idfg", "player_id", "season", "war") for c in columns)
+        out[source], left = left[:size], left[size:]
+    if left:
+        raise ValueError(f"features of no known source: {left}")
+    return out
+
+
 def check_shapes(sets: DataFrame) -> DataFrame:
     """One row per split: rows, distinct keys, feature columns, label rows, and ``ok`` = every
     row has a label and keys are unique. The splits share one table, hence their columns."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from seasoncast import insights, jobs
 from seasoncast.operators import ordering
+from seasoncast.operators.neighbours import nearest_rows
 from seasoncast.operators.selection import LinearCandidate
 from seasoncast.plans import profiles, recipes, training
 from seasoncast.sources.leaderboards import land_csv_seasons
@@ -56,6 +57,78 @@ def test_upcoming_forecast_covers_every_current_player(spark):
     assert all(r.prediction is not None for r in lasso)
 
 
+def test_comparables_equal_a_plain_search(spark):
+    folder = data_dir("sf0.01")
+    sets = jobs.next_season_sets(spark, folder)
+    features = training.feature_columns(sets)
+    past = sets.toPandas()
+    players = training.conform(training.season_features(spark, folder, 2024, "both"), sets, ["player_id", *features]).toPandas()
+    known, asked = past[features].to_numpy(float), players[features].to_numpy(float)
+    spread = np.where(known.min(0) == known.max(0), 1, known.std(0))
+    expected = []
+    for player, point in zip(players["player_id"], asked):
+        gaps = np.sqrt((((known - point) / spread) ** 2).sum(1))
+        best = sorted((round(g, 6), p, 2022 if s == "train" else 2023) for g, p, s in zip(gaps, past["player_id"], past["split"]) if p != player)[:3]
+        expected += [(player, i + 1, *near) for i, near in enumerate(best)]
+    found = insights.player_comparables(spark, folder, k=3).collect()
+    assert sorted((r.player_id, r.rank, round(r.distance, 6), r.past_player_id, r.past_season) for r in found) == sorted(expected)
+
+
+@pytest.mark.parametrize("rows_per_block", [3, 1000])
+def test_nearest_rows_with_ties_and_repeats(spark, rows_per_block):
+    rows = spark.createDataFrame([(i % 4, i // 4, float(i % 3)) for i in range(24)] + [(9, 0, 50.0)] * 2, "id long, note int, x double")
+    queries = spark.createDataFrame([(1, 0.0), (1, 0.0), (9, 49.0), (7, 1.0)], "id long, x double")
+    found = nearest_rows(queries, rows, ["x"], "id", ["note"], 5, rows_per_block).collect()
+    expected = Counter()
+    for query in queries.collect():
+        near = sorted((abs(r.x - query.x), r.id, r.note) for r in rows.collect() if r.id != query.id)[:5]
+        expected.update((query.id, i + 1, key, note, gap) for i, (gap, key, note) in enumerate(near))
+    assert Counter(map(tuple, found)) == expected
+    assert nearest_rows(queries, rows.limit(0), ["x"], "id", ["note"]).count() == nearest_rows(queries.limit(0), rows, ["x"], "id", ["note"]).count() == 0
+
+
+def test_sources_own_the_features_named_after_them(spark):
+    folder = data_dir("sf0.01")
+    sets = jobs.next_season_sets(spark, folder)
+    found = training.feature_sources(spark, folder, sets, "both")
+    assert [c for names in found.values() for c in names] == training.feature_columns(sets)
+    for source in ("exit_velocity", "outfield_jump_features", "catcher_framing_features", "sprint_speed_features"):
+        plain = [c for c in recipes.season_table(spark, folder, source, 2022).columns if c not in ("player_id", "season")]
+        assert [c.removesuffix("_drop").removesuffix("_drop") for c in found[source]] == plain
+
+
+def test_only_sources_that_a_model_uses_matter(spark):
+    folder = data_dir("sf0.01")
+    mean, lasso = LinearCandidate("mean_baseline", "mean"), LinearCandidate("lasso", "lasso", 0.1)
+    found = insights.source_importance(spark, folder, candidates=[mean]).collect()
+    assert len(found) == 11 and {r.rise for r in found} == {0.0}
+    data = jobs.ForecastData(spark, folder)
+    train, test = data.train.toPandas(), data.test
+    model = lasso.fit(data.train, data.features, "label")
+    owned = training.feature_sources(spark, folder, data.train, "both")
+    for row in insights.source_importance(spark, folder, candidates=[lasso]).collect():
+        levelled = test.withColumns({c: F.lit(float(train[c].astype(float).mean())) for c in owned[row.source]})
+        for frame, mse in ((test, row.mse), (levelled, row.mse_without)):
+            assert model.predict(frame).agg(F.avg((F.col("label") - F.col("prediction")) ** 2)).first()[0] == pytest.approx(mse, rel=1e-6)
+
+
+def test_tributaries_are_components_of_the_training_rows(spark):
+    folder = data_dir("sf0.01")
+    found = insights.tributary_forecast(spark, folder, candidates=[LinearCandidate("mean_baseline", "mean"), LinearCandidate("lasso", "lasso", 0.1)]).toPandas()
+    sets = jobs.next_season_sets(spark, folder, "tracking")
+    columns = training.feature_sources(spark, folder, sets, "tracking")["sprint_speed_features"]
+    rows = sets.toPandas()
+    train, test = (rows[rows["split"] == s] for s in ("train", "test"))
+    assert sorted(found["player_id"]) == sorted(test["player_id"])
+    low, high = train[columns].astype(float).min(), train[columns].astype(float).max()
+    scaled = lambda part: np.where(high > low, (part[columns].astype(float) - low) / (high - low).replace(0, 1), 0.0)
+    centre = scaled(train).mean(0)
+    _, _, axes = np.linalg.svd(scaled(train) - centre, full_matrices=False)
+    expected = (scaled(test) - centre) @ axes[:2].T
+    for i in range(2):
+        assert np.sort(np.abs(found[f"running_{i}"])) == pytest.approx(np.sort(np.abs(expected[:, i])), abs=1e-5)
+
+
 def test_coverage_agrees_with_profiles_and_matrix(spark):
     folder = data_dir("sf0.01")
     found = insights.source_coverage(spark, folder).where("season = 2023").collect()
