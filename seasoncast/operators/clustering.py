@@ -16,6 +16,7 @@ import functools
 import itertools
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -28,13 +29,16 @@ from seasoncast.session import cut_lineage
 
 
 def kmeans(df: DataFrame, key: str, features: Sequence[str], k: int = 3, seed: int = 0,
-           label: str = "km_label", max_iter: int = 100) -> tuple[DataFrame, list[list[float]]]:
+           label: str = "km_label", max_iter: int = 100, starts: int = 8) -> tuple[DataFrame, list[list[float]]]:
     """Assign each row to one of ``k`` centres (unscaled features); groups are numbered by
-    their smallest key. Returns (key, label) rows and the centres in that numbering."""
+    their smallest key. Of ``starts`` runs from different centres the tightest counts. Returns
+    (key, label) rows and the centres in that numbering."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
-    data = assembler.transform(df.select(col_of(key), *[col_of(c).cast("double").alias(c) for c in features]))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="_features",
-                   predictionCol="_cluster").fit(data)
+    data = cut_lineage(assembler.transform(df.select(col_of(key), *[col_of(c).cast("double").alias(c) for c in features]))
+                       .select(key, "_features"))
+    fit = lambda start: KMeans(k=k, seed=seed + start, maxIter=max_iter, tol=1e-9, featuresCol="_features", predictionCol="_cluster").fit(data)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        model = min(pool.map(fit, range(starts)), key=lambda m: m.summary.trainingCost)
     assigned = model.transform(data).select(col_of(key), "_cluster")
     # One row per cluster (k of them): number clusters by their smallest key.
     firsts = sorted((r["first"], r["_cluster"]) for r in

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from seasoncast.operators.aggregates import rollup_indicators
 from seasoncast.operators.joins import crosswalk_ids, join_chain, join_two_sided
 from seasoncast.plans.recipes import DESCRIPTIONS, EVENTS, PITCH_TYPES, RELEASE_MEASURES, season_table
-from seasoncast.session import store_root
+from seasoncast.session import season_store
 from seasoncast.sources.store import materialize
 from seasoncast.sources.tables import read_table
 
@@ -65,7 +65,7 @@ def stored_matrix(spark: SparkSession, root: str, name: str, season: int, store:
     """A season of ``conventional_matrix`` or ``tracking_matrix``, kept in the season store so
     that the wide join plans run once per season and later jobs read a plain table."""
     build = {"conventional_matrix": conventional_matrix, "tracking_matrix": tracking_matrix}[name]
-    table_dir = f"{store or store_root(spark, root)}/{name}"
+    table_dir = f"{store or season_store(spark, root)}/{name}"
     return materialize(spark, table_dir, season, lambda: build(spark, root, season, store))[0]
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from seasoncast.operators.cleaning import Canonicalizer, CanonicalModel, CleanSpec
 from seasoncast.operators.joins import resolve_names
-from seasoncast.session import store_root
+from seasoncast.session import season_store
 from seasoncast.sources.store import materialize
 from seasoncast.sources.tables import read_table, scan_event_range, scan_qualified, season_window
 
@@ -152,7 +152,7 @@ def season_table_built(spark: SparkSession, root: str, name: str, season: int,
     recipe = RECIPES[name]
     if not recipe.stored:
         return clean_season(spark, root, recipe, season), True
-    table_dir = f"{store or store_root(spark, root)}/{name}"
+    table_dir = f"{store or season_store(spark, root)}/{name}"
     return materialize(spark, table_dir, season, lambda: clean_season(spark, root, recipe, season))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from seasoncast.operators.joins import suffix_clashes
 from seasoncast.plans.profiles import PROFILE_COLUMNS, stored_matrix
 from seasoncast.plans.recipes import season_table
-from seasoncast.session import store_root
+from seasoncast.session import season_store
 from seasoncast.sources.store import materialize
 
 FEATURE_SETS = ("conventional", "tracking", "both")
@@ -75,7 +75,7 @@ def next_season_sets(spark: SparkSession, root: str, feature_set: str = "both",
 def stored_sets(spark: SparkSession, root: str, feature_set: str = "both", store: str | None = None) -> DataFrame:
     """:func:`next_season_sets` kept in the season store (one table per feature set), so model
     jobs read the assembled rows instead of re-running the joins."""
-    table_dir = f"{store or store_root(spark, root)}/next_season_sets_{feature_set}"
+    table_dir = f"{store or season_store(spark, root)}/next_season_sets_{feature_set}"
 
     def build() -> DataFrame:
         store_matrices(spark, root, feature_set, store)

@@ -51,15 +51,30 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def store_root(spark: SparkSession, source_dir: str) -> str:
-    """Folder holding the cleaned season store built from the tables under ``source_dir``.
+    """Folder holding what is kept of the tables under ``source_dir``, whatever state they are in.
 
     ``seasoncast.store.dir`` names it explicitly; otherwise it lives in the checkpoint
     folder, one store per source so that stores of different inputs never mix.
     """
     explicit = spark.conf.get(STORE_CONF, None)
     base = explicit.rstrip("/") if explicit else checkpoint_dir(spark) + "/seasoncast-store"
-    digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{base}/{digest}"
+    return f"{base}/{_digest(source_dir.rstrip('/'))}"
+
+
+def season_store(spark: SparkSession, source_dir: str) -> str:
+    """Folder of the cleaned seasons built from the tables under ``source_dir`` as they are now.
+
+    Names, sizes and times of the tables are part of its name, so seasons built from
+    tables that have since been replaced are not read again.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(source_dir)
+    tables = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    state = sorted(f"{t.getPath().getName()} {t.getLen()} {t.getModificationTime()}" for t in tables)
+    return f"{store_root(spark, source_dir)}/{_digest(chr(10).join(state))}"
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

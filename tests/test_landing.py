@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime
+import glob
 import tempfile
 
-from seasoncast.plans.recipes import STORED_RECIPES
-from seasoncast.sources.landing import land
+from pyspark.sql import functions as F
+
+from seasoncast.plans.recipes import STORED_RECIPES, season_table
+from seasoncast.sources.landing import land, read_landed, upsert
 
 
 def delivery(spark, *rows):
@@ -23,6 +26,34 @@ def test_a_correction_dated_in_another_year_leaves_one_row(spark):
     assert sorted((r.game_pk, r.season, r.release_speed) for r in landed.collect()) == [(1, 2023, 95.0), (2, 2024, 96.0), (3, 2023, 92.0)]
 
 
+def test_a_small_delivery_rewrites_one_bucket(spark):
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/pitches"
+    land(spark, delivery(spark, *((g, 2022 + g % 2, 90.0, 1) for g in range(200))), table)
+    files = lambda: set(glob.glob(f"{table}/season=*/*/*.parquet"))
+    before = files()
+    landed = land(spark, delivery(spark, (7, 2023, 99.0, 2)), table)
+    assert len(before) > 20 and len(before - files()) == len(files() - before) == 1
+    assert landed.count() == 200 and landed.columns[-1] == "season"
+    assert [r.release_speed for r in landed.where("game_pk = 7").collect()] == [99.0]
+
+
+def test_a_table_keeps_its_number_of_buckets(spark):
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/pitches"
+    upsert(delivery(spark, *((g, 2022, 90.0, 1) for g in range(20))), table, buckets=3)
+    upsert(delivery(spark, *((g, 2022, 91.0, 2) for g in range(20))), table, buckets=5)
+    assert len(glob.glob(f"{table}/season=2022/*/")) == 3
+    assert [r.release_speed for r in read_landed(spark, table).collect()] == [91.0] * 20
+
+
+def test_replaced_tables_are_cleaned_again(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for speed in (27.0, 28.5):
+        rows = spark.createDataFrame([(1, "A, B", 50, speed, 2023)], "player_id long, last_name_first_name string, competitive_runs long, sprint_speed double, season long")
+        rows.withColumn("position", F.lit("CF")).write.mode("overwrite").parquet(f"{folder}/sprint_speed.parquet")
+        for _ in range(2):
+            assert season_table(spark, folder, "sprint_speed_features", 2023).first()["sprint_speed"] == speed
+
+
 def test_eight_recipes_are_stored():
     assert len(STORED_RECIPES) == 8
     assert not {"active_spin_features", "catcher_throwing_features"} & set(STORED_RECIPES)

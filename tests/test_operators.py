@@ -273,3 +273,24 @@ def test_kmeans_numbers_groups_by_smallest_key(spark):
     df = spark.createDataFrame([(10, 0.0), (11, 0.1), (1, 5.0), (2, 5.1), (20, 9.0), (3, 9.1)], "id long, x double")
     labels = dict(_rows(clustering.kmeans(df, "id", ["x"], k=3)[0], "id", "km_label"))
     assert labels[1] == labels[2] == 0 and labels[3] == labels[20] == 1 and labels[10] == labels[11] == 2
+
+
+def test_kmeans_is_as_tight_as_the_best_of_many_starts(spark):
+    rng = np.random.default_rng(3)
+    # Uneven groups, in which single runs often end in a poor partition.
+    points = np.concatenate([rng.normal(c, s, (n, 2)) for c, s, n in (((0, 0), 1, 150), ((9, 0), 0.5, 6), ((9, 4), 0.5, 6), ((30, 2), 3, 40))])
+
+    def cost(centres):
+        return ((points[:, None] - centres) ** 2).sum(2).min(1).sum()
+
+    best = np.inf
+    for _ in range(200):
+        centres = points[rng.choice(len(points), 4, replace=False)]
+        for _ in range(30):
+            nearest = ((points[:, None] - centres) ** 2).sum(2).argmin(1)
+            centres = np.array([points[nearest == i].mean(0) if (nearest == i).any() else centres[i] for i in range(4)])
+        best = min(best, cost(centres))
+    rows = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(points)], "id long, x double, y double")
+    labels, centres = clustering.kmeans(rows, "id", ["x", "y"], k=4)
+    assert cost(np.array(centres)) <= 1.05 * best
+    assert [r.km_label for r in labels.orderBy("id").collect()] == ((points[:, None] - np.array(centres)) ** 2).sum(2).argmin(1).tolist()
