@@ -220,3 +220,16 @@ def test_selection_takes_the_earliest_of_equal_scores_and_never_a_failure():
                CVResult("b", {0: 3.0}, None), CVResult("none", {}, None, "singular")]
     assert [r.score for r in results] == [None, 3.0, 3.0, None]
     assert pick_best(results) == 1
+
+
+def diverging(spark):
+    """Rows made up for the test, on which a rate of 1000 ends in weights that are not numbers."""
+    return spark.createDataFrame([(i, float(i % 7), float(i % 5), float(i % 7) - 0.5 * (i % 5)) for i in range(60)], "player_id long, a double, b double, label double")
+
+
+def test_a_diverged_network_is_reported_and_leaves_the_others(spark):
+    bad, good = NetConfig(hidden=(4,), rate=1000.0, epochs=20), NetConfig(hidden=(4,), rate=0.001, epochs=20)
+    predictors, errors = train_specs(diverging(spark), ["a", "b"], "label", None, [NetSpec(0, ALL_ROWS, bad), NetSpec(1, ALL_ROWS, good)])
+    assert not np.isfinite(errors[0][1]) and np.isfinite(errors[1][1])
+    assert len(predictors[0].losses) == 20 and not np.isfinite(predictors[0].losses[-1])
+    assert np.isfinite(predictors[1].losses).all()
