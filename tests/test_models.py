@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from seasoncast import jobs
 from seasoncast.operators.linear import ALL_ROWS
 from seasoncast.operators.neural import NetConfig, NetSpec, NetworkTrainer, _blocks, _forward, _init, _sgd_epoch, train_specs
 from seasoncast.operators import boosting
@@ -233,3 +234,10 @@ def test_a_diverged_network_is_reported_and_leaves_the_others(spark):
     assert not np.isfinite(errors[0][1]) and np.isfinite(errors[1][1])
     assert len(predictors[0].losses) == 20 and not np.isfinite(predictors[0].losses[-1])
     assert np.isfinite(predictors[1].losses).all()
+
+
+def test_a_grid_search_marks_diverged_combinations_as_failed(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "NETWORK_GRID", {"rate": (1000.0, 0.001), "batch": (7,), "hidden1": (4,), "hidden2": (0,)})
+    rows, best = jobs._network_grid(jobs.ForecastData.of(diverging(spark), ["a", "b"], 3), epochs=20)
+    assert [(r["rate"], r["failed"], r["best"]) for r in rows] == [(1000.0, True, False), (0.001, False, True)]
+    assert best == 1 and rows[0]["cv_mse"] is None
