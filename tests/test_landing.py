@@ -9,6 +9,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from seasoncast.plans.recipes import STORED_RECIPES, season_table
+from seasoncast.session import checkpoint_dir
+from seasoncast.sources import landing
 from seasoncast.sources.landing import land, read_landed, upsert
 
 
@@ -57,3 +59,14 @@ def test_replaced_tables_are_cleaned_again(spark):
 def test_eight_recipes_are_stored():
     assert len(STORED_RECIPES) == 8
     assert not {"active_spin_features", "catcher_throwing_features"} & set(STORED_RECIPES)
+
+
+def test_large_buckets_are_merged_in_slices_and_nothing_stays_behind(spark, monkeypatch):
+    monkeypatch.setattr(landing, "ROWS_PER_TASK", 10)
+    kept = lambda: set(glob.glob(f"{checkpoint_dir(spark)}/**/*", recursive=True))
+    table, before = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/pitches", kept()
+    for loaded in (1, 2):
+        upsert(delivery(spark, *((g, 2022 + g % 2, 90.0 + loaded, loaded) for g in range(200) for _ in range(2))), table, buckets=2)
+    assert len(glob.glob(f"{table}/season=2022/*/*.parquet")) > 2
+    assert [r.release_speed for r in read_landed(spark, table).collect()] == [92.0] * 200
+    assert kept() == before
