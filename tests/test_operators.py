@@ -294,3 +294,10 @@ def test_kmeans_is_as_tight_as_the_best_of_many_starts(spark):
     labels, centres = clustering.kmeans(rows, "id", ["x", "y"], k=4)
     assert cost(np.array(centres)) <= 1.05 * best
     assert [r.km_label for r in labels.orderBy("id").collect()] == ((points[:, None] - np.array(centres)) ** 2).sum(2).argmin(1).tolist()
+
+
+def test_late_rows_of_a_group_are_left_out_before_ranking(spark):
+    rows = spark.createDataFrame([(g, None if i < 2 else i // 2, i) for g in (1, None) for i in range(100)], "g long, a int, b int")
+    assert ordering._leading_rows(rows, ["g"], "a", 5).count() == 12
+    heads = ordering.head_per_group(rows, ["g"], ["a", "b"], 5).collect()
+    assert sorted((r.g or 0, r.rank, r.b) for r in heads) == [(g, i + 1, i) for g in (0, 1) for i in range(5)]
