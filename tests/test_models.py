@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seasoncast import jobs
 from seasoncast.operators.linear import ALL_ROWS
-from seasoncast.operators.neural import NetConfig, NetSpec, NetworkTrainer, _blocks, _forward, _init, _sgd_epoch, train_specs
+from seasoncast.operators.neural import NetCandidate, NetConfig, NetSpec, NetworkTrainer, _blocks, _forward, _init, _sgd_epoch, train_specs
 from seasoncast.operators import boosting
 from seasoncast.operators.grids import BoostingGrid, ForestGrid, Grid, LassoGrid
 from seasoncast.operators.selection import CVResult, BoostingCandidate, ForestCandidate, LinearCandidate, boosted_predictor, cross_validate, pick_best
@@ -241,3 +241,10 @@ def test_a_grid_search_marks_diverged_combinations_as_failed(spark, monkeypatch)
     rows, best = jobs._network_grid(jobs.ForecastData.of(diverging(spark), ["a", "b"], 3), epochs=20)
     assert [(r["rate"], r["failed"], r["best"]) for r in rows] == [(1000.0, True, False), (0.001, False, True)]
     assert best == 1 and rows[0]["cv_mse"] is None
+
+
+def test_a_diverged_network_loses_the_selection(spark):
+    rows = diverging(spark).withColumn("fold", (F.col("player_id") % 3).cast("int"))
+    bad = cross_validate(NetCandidate("network", NetConfig(hidden=(4,), rate=1000.0, epochs=20)), rows, ["a", "b"], "label", "fold", 3, refit=False)
+    mean = cross_validate(LinearCandidate("mean_baseline", "mean"), rows, ["a", "b"], "label", "fold", 3)
+    assert bad.score is None and pick_best([bad, mean]) == 1
