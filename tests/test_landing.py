@@ -70,3 +70,19 @@ def test_large_buckets_are_merged_in_slices_and_nothing_stays_behind(spark, monk
     assert len(glob.glob(f"{table}/season=2022/*/*.parquet")) > 2
     assert [r.release_speed for r in read_landed(spark, table).collect()] == [92.0] * 200
     assert kept() == before
+
+
+def test_buckets_of_a_large_table_are_merged_in_turns(spark, monkeypatch):
+    monkeypatch.setattr(landing, "ROWS_PER_PASS", 100)
+    merged, whole = [], landing._latest_in_buckets
+
+    def noted(rows, *args):
+        merged.append(rows.count())
+        return whole(rows, *args)
+
+    monkeypatch.setattr(landing, "_latest_in_buckets", noted)
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/pitches"
+    for loaded in (1, 2):
+        upsert(delivery(spark, *((g, 2021 + loaded, 90.0 + loaded, loaded) for g in range(200))), table, buckets=4)
+    assert sum(merged) == 600 and len(merged) == 2 + 4 and max(merged) < 200
+    assert sorted((r.game_pk, r.season, r.release_speed) for r in read_landed(spark, table).collect()) == [(g, 2023, 92.0) for g in range(200)]
