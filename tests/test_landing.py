@@ -8,8 +8,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from seasoncast.plans.recipes import STORED_RECIPES, season_table
-from seasoncast.session import checkpoint_dir
+from seasoncast.plans.recipes import RECIPES, STORED_RECIPES, clean_season, season_table
+from seasoncast.session import checkpoint_dir, season_store
 from seasoncast.sources import landing
 from seasoncast.sources.landing import land, read_landed, upsert
 
@@ -86,3 +86,16 @@ def test_buckets_of_a_large_table_are_merged_in_turns(spark, monkeypatch):
         upsert(delivery(spark, *((g, 2021 + loaded, 90.0 + loaded, loaded) for g in range(200))), table, buckets=4)
     assert sum(merged) == 600 and len(merged) == 2 + 4 and max(merged) < 200
     assert sorted((r.game_pk, r.season, r.release_speed) for r in read_landed(spark, table).collect()) == [(g, 2023, 92.0) for g in range(200)]
+
+
+def test_indicators_are_stored_as_one_column_of_codes(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(i, "A, B", 50, 27.0, 2023, p) for i, p in enumerate(["CF", "1B", None, "CF"])]
+    spark.createDataFrame(rows, "player_id long, last_name_first_name string, competitive_runs long, sprint_speed double, season long, position string").write.parquet(f"{folder}/sprint_speed.parquet")
+    table = season_table(spark, folder, "sprint_speed_features", 2023)
+    recipe = RECIPES["sprint_speed_features"]
+    plain = clean_season(spark, folder, recipe, 2023)
+    assert table.columns == plain.columns and table.dtypes == plain.dtypes
+    assert sorted(table.collect()) == sorted(plain.collect())
+    stored = spark.read.parquet(f"{season_store(spark, folder)}/sprint_speed_features/season=2023")
+    assert "position" in stored.columns and not any(c.startswith("position_") for c in stored.columns)
