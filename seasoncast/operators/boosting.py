@@ -2,17 +2,19 @@
 
 Feature values are cut into bins once. Each level of each tree then needs one pass, in which every
 partition sums its residuals by model, node, feature and bin; the best splits of all models follow
-from the summed histograms. A fit of 100 trees of depth 3 thus takes 300 short passes, however many
-models it fits and however many rows there are. Only histograms reach the driver.
+from the summed histograms, in the tasks. A fit of 100 trees of depth 3 thus takes 300 short passes,
+however many models it fits and however many rows there are. Only splits reach the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from seasoncast.session import cut_lineage
 
 BINS = 64
 ROWS_PER_TASK = 50_000
-#: Partial histograms that the driver adds up; beyond these, tasks add them up first.
+#: Partial histograms that are added up at a time.
 PARTS = 8
 #: Trees between two times that the running forecasts are stored with the rows.
 STORED_EVERY = 10
@@ -103,14 +105,14 @@ class Booster:
         self.specs, self.depth, self.width = list(specs), depth, len(features)
         self.thresholds = bin_thresholds(rows, features)
         labelled = rows.where(col_of(label).isNotNull())
-        self.parts = max(1, -(-labelled.count() // ROWS_PER_TASK))
-        data = cut_lineage(_binned(labelled, features, label, fold, self.thresholds, self.parts))
+        data = cut_lineage(_binned(labelled, features, label, fold, self.thresholds, max(1, -(-labelled.count() // ROWS_PER_TASK))))
         totals = {r["fold"]: (r["total"], r["n"]) for r in data.groupBy("fold").agg(F.sum("label").alias("total"), F.count("*").alias("n")).collect()}
         kept = [[v for f, v in totals.items() if f != s.hold or s.hold == ALL_ROWS] for s in self.specs]
         if not all(kept):
             raise ArithmeticError("a model has no training rows")
         self.starts = np.array([sum(t for t, _ in k) / sum(n for _, n in k) for k in kept])
         self.data = data.withColumn("forecasts", F.lit(self.starts.tobytes()))
+        self.parts = data.rdd.getNumPartitions()
         inner = 2 ** depth - 1
         self.features, self.cuts = (np.zeros((0, len(self.specs), inner), np.int64) for _ in range(2))
         self.values = np.zeros((0, len(self.specs), inner + 1))
@@ -121,9 +123,9 @@ class Booster:
         for _ in range(trees):
             features, cuts = (np.zeros((len(self.specs), inner), np.int64) for _ in range(2))
             for level in range(self.depth):
-                sums, counts = self._histograms(features, cuts, level)
                 at = slice(2 ** level - 1, 2 ** (level + 1) - 1)
-                features[:, at], cuts[:, at], left, right = _best_splits(sums, counts)
+                found = self.splits(features, cuts, level).toArrow().sort_by("cell")
+                features[:, at], cuts[:, at], left, right = (found[c].to_numpy().reshape(len(self.specs), -1) for c in ("feature", "cut", "left", "right"))
             values = np.stack([left, right], axis=2).reshape(len(self.specs), inner + 1)
             self.features, self.cuts = np.concatenate([self.features, features[None]]), np.concatenate([self.cuts, cuts[None]])
             self.values = np.concatenate([self.values, values[None]])
@@ -170,10 +172,11 @@ class Booster:
 
         return self.data.mapInArrow(run, self.data.schema)
 
-    def _histograms(self, features: np.ndarray, cuts: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-        """Sums and counts of residuals by spec, node of the level, feature and bin."""
+    def splits(self, features: np.ndarray, cuts: np.ndarray, level: int) -> DataFrame:
+        """The best split of every spec and node of a level, numbered together as ``cell``, and the mean residual on each side."""
         forecast, holds, width = self._forecaster(), [s.hold for s in self.specs], self.width
         nodes, size = 2 ** level, 2 ** level * self.width * BINS
+        whole = self.parts == 1
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros((2, len(holds), size))
@@ -186,24 +189,47 @@ class Booster:
                     at = (cells[used] + (_places(codes[used], features[i], cuts[i], level) * width * BINS)[:, None]).ravel()
                     total[0, i] += np.bincount(at, np.repeat(label[used] - forecasts[used, i], width), size)
                     total[1, i] += np.bincount(at, minlength=size)
-            yield pa.record_batch({"histogram": pa.array([total.tobytes()], pa.binary())})
-
-        found, parts = self.data.mapInArrow(run, "histogram binary"), self.parts
-        while parts > PARTS:
-            parts = -(-parts // PARTS)
-            found = found.repartition(parts).mapInArrow(_added, "histogram binary")
-        total = sum(np.frombuffer(x.as_py(), np.float64) for x in found.toArrow().column(0))
-        return tuple(total.reshape(2, len(holds), nodes, width, BINS))
+            total = total.reshape(2, len(holds) * nodes, width, BINS)
+            if whole:
+                yield _split_rows(np.arange(len(holds) * nodes), total)
+                return
+            part = TaskContext.get().partitionId()
+            for cell in range(len(holds) * nodes):
+                yield pa.record_batch({"cell": pa.array([cell], pa.int32()), "part": pa.array([part], pa.int32()), "histogram": pa.array([total[:, cell].tobytes()], pa.binary())})
+
+        def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for (cell, _), total in _sums(batches):
+                yield _split_rows(np.array([cell]), total.reshape(2, 1, width, BINS))
+
+        found = "cell int, feature long, cut long, left double, right double"
+        if whole:
+            return self.data.mapInArrow(run, found)
+        # Parts are added in their order, so that rounding is the same each time.
+        parts, left = self.data.mapInArrow(run, "cell int, part int, histogram binary"), self.parts
+        while left > 1:
+            left = -(-left // PARTS)
+            group = F.floor(F.col("part") / PARTS).cast("int")
+            dealt = parts.withColumn("group", group).repartition(min(left * len(holds) * nodes, self.parts), "group", "cell").sortWithinPartitions("group", "cell", "part")
+            parts = dealt.select("cell", F.col("group").alias("part"), "histogram").mapInArrow(*((_added, parts.schema) if left > 1 else (best, found)))
+        return parts
+
+
+def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+    """Neighbouring histograms of the same cell and part, added up."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+    for key, held in groupby(rows, key=lambda row: row[:2]):
+        yield key, sum(np.frombuffer(h, np.float64) for *_, h in held)
 
 
 def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = None
-    for batch in batches:
-        for x in batch.column(0):
-            part = np.frombuffer(x.as_py(), np.float64)
-            total = part if total is None else total + part
-    if total is not None:
-        yield pa.record_batch({"histogram": pa.array([total.tobytes()], pa.binary())})
+    for (cell, part), total in _sums(batches):
+        yield pa.record_batch({"cell": pa.array([cell], pa.int32()), "part": pa.array([part], pa.int32()), "histogram": pa.array([total.tobytes()], pa.binary())})
+
+
+def _split_rows(cells: np.ndarray, histograms: np.ndarray) -> pa.RecordBatch:
+    """Best splits of cells, given their sums and counts by feature and bin."""
+    feature, cut, left, right = (x[0] for x in _best_splits(histograms[:1], histograms[1:]))
+    return pa.record_batch({"cell": pa.array(cells, pa.int32()), "feature": pa.array(feature, pa.int64()), "cut": pa.array(cut, pa.int64()), "left": pa.array(left), "right": pa.array(right)})
 
 
 def _best_splits(sums: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -119,6 +119,16 @@ def test_boosting_equals_plain_boosting_in_every_fold(spark, monkeypatch):
             assert np.isclose(errors[hold], ((y - forecast)[~used] ** 2).mean())
 
 
+def test_only_splits_reach_the_driver(spark, monkeypatch):
+    df = spark.range(60).selectExpr("id % 7 * 1.0D AS a", "id % 5 * 1.0D AS b", "id % 3 * 1.0D AS y", "cast(id % 2 AS int) AS fold")
+    for rows_per_task in (1000, 9):
+        monkeypatch.setattr(boosting, "ROWS_PER_TASK", rows_per_task)
+        booster = boosting.Booster(df, ["a", "b"], "y", "fold", [boosting.BoostSpec(hold) for hold in (ALL_ROWS, 0, 1)])
+        root = np.zeros((3, 7), int)
+        found = booster.splits(root, root, 1).toArrow()
+        assert sorted(found["cell"].to_pylist()) == list(range(6)) and found.nbytes < 300
+
+
 def test_missing_values_take_the_same_branch_in_fitting_and_scoring(spark):
     rows = [(float(i % 7) if i % 5 else None, float("nan") if i % 3 else 1.0, 3.0 * (i % 7 > 3 or i % 5 == 0)) for i in range(60)]
     df = spark.createDataFrame(rows, "a double, b double, y double").withColumn("fold", F.lit(1))
