@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from seasoncast.functions.columns import epoch_nanos, name_parts
 from seasoncast.operators import aggregates, binning, clustering, ordering
 from seasoncast.operators.cleaning import Canonicalizer, CleanSpec, learn_levels, onehot_columns, ordinal_column
-from seasoncast.operators.cleaning import prune_sparse_nulls
+from seasoncast.operators.cleaning import missing_patterns, plan_pruning, prune_sparse_nulls
 from seasoncast.operators.joins import crosswalk_ids, join_chain
 from seasoncast.operators.linear import fit_linear_folds, holdout_errors, lasso_descent, linear_stats, solve_fold_models
 from seasoncast.operators.scaling import Standardizer, min_max_scale
@@ -301,3 +301,11 @@ def test_late_rows_of_a_group_are_left_out_before_ranking(spark):
     assert ordering._leading_rows(rows, ["g"], "a", 5).count() == 12
     heads = ordering.head_per_group(rows, ["g"], ["a", "b"], 5).collect()
     assert sorted((r.g or 0, r.rank, r.b) for r in heads) == [(g, i + 1, i) for g in (0, 1) for i in range(5)]
+
+
+def test_missing_patterns_give_the_same_pruning_as_counts_by_column(spark):
+    columns = [f"c{i}" for i in range(19)]
+    rows = spark.createDataFrame([tuple(None if n % (i + 7) == 0 else n for i in range(19)) for n in range(1, 101)], ", ".join(f"{c} int" for c in columns))
+    found = missing_patterns(rows, [F.col(c).isNull() for c in columns], 100)
+    assert [sum(n for bits, n in found if bits >> i & 1) for i in range(19)] == [100 // (i + 7) for i in range(19)]
+    assert plan_pruning(rows, columns, 0.07) == plan_pruning(rows, columns, 0.07, pattern_cap=1)

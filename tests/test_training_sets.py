@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 
 from seasoncast.plans import profiles, training
 
@@ -62,3 +63,16 @@ def test_spin_gaps_are_filled_not_pruned(spark):
     out = {r["player_id"]: r for r in jobs.active_spin_features(spark, root, 2023).collect()}
     assert len(out) == 101
     assert out[1007]["active_spin_4s"] == 0.0 and out[1007]["pitch_hand_R"] == 1.0
+
+
+def test_seasons_of_a_forecast_are_cleaned_side_by_side(monkeypatch):
+    together, built = threading.Barrier(3), []
+
+    def season_table(spark, root, name, season, store):
+        if name == "pitch_events":
+            together.wait(30)
+
+    monkeypatch.setattr(training, "season_table", season_table)
+    monkeypatch.setattr(training, "stored_matrix", lambda spark, root, name, season, store: built.append((name, season)))
+    training.store_matrices(None, "", "both", tracked=(2022, 2023, 2024))
+    assert sorted(built) == [(name, season) for name in ("conventional_matrix", "tracking_matrix") for season in (2022, 2023, 2024)]
