@@ -31,6 +31,7 @@ LEADERBOARDS = {
 
 def _past_and_current(spark: SparkSession, root: str, feature_set: str) -> tuple[DataFrame, DataFrame, list[str]]:
     """Players of past seasons with the WAR that followed (``label``), those of the latest season, and the features of both."""
+    training.store_matrices(spark, root, feature_set, tracked=SEASONS)
     sets = training.stored_sets(spark, root, feature_set)
     features = training.feature_columns(sets)
     season = F.when(F.col("split") == "train", training.TRAIN_SEASON).otherwise(training.TEST_SEASON)
