@@ -6,6 +6,7 @@ import logging
 import math
 import os
 import tempfile
+import threading
 from types import SimpleNamespace
 
 import pytest
@@ -144,6 +145,17 @@ def test_feature_sets_are_compared_by_their_own_selection(spark, planted):
     assert {(r["train_rows"], r["test_rows"], r["candidate"], r["test_mse"]) for r in rows} == {(6, 7, "first", 4.25)}
 
 
+def test_feature_sets_are_compared_side_by_side(spark, planted, monkeypatch):
+    together, select = threading.Barrier(3), jobs._select
+
+    def selected(*args):
+        together.wait(30)
+        return select(*args)
+
+    monkeypatch.setattr(jobs, "_select", selected)
+    assert [r["feature_set"] for r in jobs.compare_feature_sets(spark, planted).collect()] == ["conventional", "tracking", "both"]
+
+
 def test_one_failed_grid_point_does_not_spoil_the_others(spark, planted, monkeypatch):
     def train_specs(rows, features, label, fold, specs):
         """Errors as training would report them: point 0 diverges, points 5 and 7 are the best."""
