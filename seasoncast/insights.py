@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seasoncast.functions.columns import col_of
-from seasoncast.jobs import SEASONS, ForecastData, default_candidates, select_candidate
+from seasoncast.jobs import SEASONS, ForecastData, default_candidates, materialize_seasons, select_candidate
 from seasoncast.operators.joins import attach_names, crosswalk_ids
 from seasoncast.operators.neighbours import nearest_rows
 from seasoncast.operators.scaling import Standardizer, projections
@@ -198,6 +198,8 @@ def source_coverage(spark: SparkSession, root: str) -> DataFrame:
     recipes = ("conventional_batting", "conventional_pitching", "exit_velocity", "active_spin_features", "catch_probability_features", "outfield_jump_features",
                "catcher_throwing_features", "catcher_framing_features", "sprint_speed_features")
     names = ["pitched", "batted", *recipes]
+    # All seasons that are not stored yet are cleaned side by side.
+    materialize_seasons(spark, root, SEASONS)
     parts = []
     for season in SEASONS:
         events = season_table(spark, root, "pitch_events", season)

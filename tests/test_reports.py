@@ -13,12 +13,13 @@ import pytest
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from seasoncast import jobs
+from seasoncast import insights, jobs
 from seasoncast.functions.columns import residual
 from seasoncast.operators import aggregates, binning, ordering
 from seasoncast.operators.joins import align_keys
 from seasoncast.operators.scaling import pca
 from seasoncast.operators.selection import EstimatorCandidate, LinearCandidate, cross_validate
+from seasoncast.plans import recipes
 from seasoncast.operators.setops import union_tables
 from seasoncast.plans.training import check_shapes
 from seasoncast.sources.tables import scan_csv
@@ -156,6 +157,19 @@ def test_feature_sets_are_compared_side_by_side(spark, planted, monkeypatch):
     assert [r["feature_set"] for r in jobs.compare_feature_sets(spark, planted).collect()] == ["conventional", "tracking", "both"]
 
 
+def test_coverage_cleans_all_seasons_side_by_side(spark, planted, monkeypatch):
+    together = threading.Barrier(3)
+
+    def materialize(spark, table_dir, season, build):
+        if table_dir.endswith("pitch_events"):
+            together.wait(30)
+        raise LookupError(table_dir)
+
+    monkeypatch.setattr(recipes, "materialize", materialize)
+    with pytest.raises(LookupError, match="pitch_events"):
+        insights.source_coverage(spark, planted)
+
+
 def test_one_failed_grid_point_does_not_spoil_the_others(spark, planted, monkeypatch):
     def train_specs(rows, features, label, fold, specs):
         """Errors as training would report them: point 0 diverges, points 5 and 7 are the best."""
