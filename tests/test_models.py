@@ -258,3 +258,13 @@ def test_a_diverged_network_loses_the_selection(spark):
     bad = cross_validate(NetCandidate("network", NetConfig(hidden=(4,), rate=1000.0, epochs=20)), rows, ["a", "b"], "label", "fold", 3, refit=False)
     mean = cross_validate(LinearCandidate("mean_baseline", "mean"), rows, ["a", "b"], "label", "fold", 3)
     assert bad.score is None and pick_best([bad, mean]) == 1
+
+
+def test_a_forest_is_refitted_beside_its_folds(spark, monkeypatch):
+    rows = spark.range(60).selectExpr("id AS player_id", "CAST(id % 7 AS double) AS a", "CAST(id % 5 AS double) AS b", "CAST(3 * (id % 7) + id % 5 AS double) AS label")
+    forest, data = ForestCandidate("random_forest", {"numTrees": 3}), jobs.ForecastData.of(rows, ["a", "b"], 3)
+    alone = forest.fit(rows, data.features, "label")
+    monkeypatch.setattr(ForestCandidate, "fit", lambda *args: pytest.fail("the winner was fitted once more after the folds"))
+    chosen = jobs.select_candidate(data, [LinearCandidate("mean_baseline", "mean"), forest])
+    forecasts = lambda model: [r.prediction for r in model.predict(rows).orderBy("player_id").collect()]
+    assert chosen.candidate == "random_forest" and forecasts(chosen.model) == pytest.approx(forecasts(alone))
